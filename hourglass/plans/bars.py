@@ -22,6 +22,7 @@ from hourglass.operators.ranking import rank_labels_by_median
 from hourglass.operators.stacking import stack_segments
 from hourglass.operators.totals import total_of
 from hourglass.plans.params import AUDIT_END, AUDIT_START
+from hourglass.plans.reference import rounded_text_sql, with_entries, wrap_sql
 from hourglass.sources.exports import load_entries, load_entries_with_account
 
 CLIENT_WIDTH = 15
@@ -114,3 +115,57 @@ def hours_by_client_per_account_job(
 ) -> DataFrame:
     """Client hour bars of every account."""
     return hours_by_client(load_entries_with_account(spark, tables_dir), start, end, part_cols=["account_id"])
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _bars_sql(keys: str, name: str, width: int, part: str = "") -> str:
+    p = f"{part}, " if part else ""
+    on = f"USING ({part})" if part else "ON TRUE"
+    over = f"PARTITION BY {part}" if part else ""
+    survives = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(", "))
+    return with_entries(
+        f"g AS (SELECT {p}{keys}, coalesce(sum(duration_s), 0) AS s FROM ranged GROUP BY ALL), "
+        f"t AS (SELECT {p}sum(s) AS tot FROM g GROUP BY ALL), "
+        f"w AS (SELECT g.*, t.tot, {wrap_sql(name, width)} AS wrapped FROM g JOIN t {on}), "
+        f"lw AS (SELECT *, sum(s) OVER (PARTITION BY {p}wrapped) AS weight FROM w), "
+        "lab AS (SELECT *, CASE WHEN wrapped IS NULL THEN NULL WHEN 100 * weight > 3 * tot THEN wrapped "
+        f"ELSE 'Other' END AS label, ({survives}) AS survives FROM lw), "
+        f"med AS (SELECT {p}label, median(s) AS md FROM lab WHERE label IS NOT NULL GROUP BY ALL "
+        "HAVING bool_or(survives)), "
+        f"rk AS (SELECT {p}label, CAST(row_number() OVER ({over} ORDER BY md, label = 'Other', label) "
+        "AS INTEGER) AS label_rank FROM med) "
+        f"SELECT {p}{keys}, s / 3600.0 AS hours, label, label_rank, s FROM lab JOIN rk USING ({p}label) "
+        "WHERE survives",
+        with_account=bool(part))
+
+
+def _client_bars_sql(part: str = "") -> str:
+    p = f"{part}, " if part else ""
+    return (f"SELECT {p}client, hours, label, label_rank, '<br>Client: ' || client || '<br>Hours: ' || "
+            f"{rounded_text_sql('s / 3600.0')} AS detail FROM ({_bars_sql('client', 'client', CLIENT_WIDTH, part)})")
+
+
+# Client hour bars with folded labels and ranks.
+HOURS_BY_CLIENT_SQL = _client_bars_sql()
+HOURS_BY_CLIENT_PER_ACCOUNT_SQL = _client_bars_sql("account_id")
+
+# Project hour bars with labels pooled across clients.
+HOURS_BY_PROJECT_SQL = (
+    "SELECT client, project, hours, label, label_rank, '<br>Client: ' || client || '<br>Project: ' || "
+    f"project || '<br>Hours: ' || {rounded_text_sql('s / 3600.0')} AS detail "
+    f"FROM ({_bars_sql('client, project', 'project', PROJECT_WIDTH)})")
+
+# Stacked bars.
+CLIENT_BARS_STACKED_SQL = (
+    f"WITH b AS ({HOURS_BY_CLIENT_SQL}) SELECT client, label, label_rank, hours, "
+    "sum(hours) OVER w - hours AS lower, sum(hours) OVER w AS upper, "
+    "sum(hours) OVER (PARTITION BY label) AS bar_total FROM b "
+    "WINDOW w AS (PARTITION BY label ORDER BY client ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+PROJECT_BARS_STACKED_SQL = (
+    f"WITH b AS ({HOURS_BY_PROJECT_SQL}) SELECT client, project, label, label_rank, hours, "
+    "sum(hours) OVER w - hours AS lower, sum(hours) OVER w AS upper, "
+    "sum(hours) OVER (PARTITION BY label) AS bar_total FROM b "
+    "WINDOW w AS (PARTITION BY label ORDER BY client, project "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")

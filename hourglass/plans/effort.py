@@ -14,6 +14,7 @@ from hourglass.functions.phases import phase_of, phase_rank
 from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.lumping import OTHER, effort_shares, lump_entries
 from hourglass.plans.params import AUDIT_END, AUDIT_START
+from hourglass.plans.reference import phase_sql, with_entries
 from hourglass.sources.exports import load_entries, load_entries_with_account
 
 
@@ -128,3 +129,56 @@ def effort_by_timeline_phase_job(spark: SparkSession, tables_dir: str, start=AUD
 def lump_entries_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
     """Entries of the audit range labelled with their client or "Other"."""
     return lump_client_entries(load_entries(spark, tables_dir), start, end)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _shares_sql(key: str, keep_lone: bool = False, missing_as_other: bool = False, part: str = "") -> str:
+    k = f"coalesce({key}, 'Other')" if missing_as_other else key
+    p = f"{part}, " if part else ""
+    on = f"USING ({part})" if part else "ON TRUE"
+    over = f"PARTITION BY {part}" if part else ""
+    small = "100 * s <= 3 * tot"
+    fold = f"({small} AND n_small > 1)" if keep_lone else small
+    return with_entries(
+        f"b AS (SELECT {p}{k} AS k, duration_s AS d FROM ranged WHERE duration_s IS NOT NULL "
+        f"AND {k} IS NOT NULL), "
+        f"g AS (SELECT {p}k, sum(d) AS s FROM b GROUP BY ALL), "
+        f"t AS (SELECT {p}sum(s) AS tot FROM g GROUP BY ALL), "
+        f"gt AS (SELECT g.*, t.tot FROM g JOIN t {on}), "
+        f"n AS (SELECT {p}count(*) FILTER (WHERE {small}) AS n_small FROM gt GROUP BY ALL), "
+        f"l AS (SELECT {p}CASE WHEN {fold} THEN 'Other' ELSE k END AS label, s FROM gt JOIN n {on}), "
+        f"o AS (SELECT {p}label, sum(s) / 3600.0 AS hours, round_even(sum(s) / 3600.0, 0) AS hours_rounded "
+        "FROM l GROUP BY ALL) "
+        f"SELECT {p}label, hours, hours_rounded, "
+        f"100 * hours_rounded / nullif(sum(hours_rounded) OVER ({over}), 0) AS pct FROM o",
+        with_account=bool(part))
+
+
+# Effort shares per folded label.
+EFFORT_BY_CLIENT_SQL = _shares_sql("client")
+EFFORT_BY_PROJECT_SQL = _shares_sql("project")
+EFFORT_BY_PHASE_SQL = _shares_sql("tags")
+EFFORT_BY_TASK_SQL = _shares_sql("description")
+EFFORT_BY_TASK_MISSING_AS_OTHER_SQL = _shares_sql("description", missing_as_other=True)
+EFFORT_SHARE_KEEP_LONE_SQL = _shares_sql("project", keep_lone=True)
+EFFORT_BY_CLIENT_PER_ACCOUNT_SQL = _shares_sql("client", part="account_id")
+
+# Hours and share per timeline phase.
+EFFORT_BY_TIMELINE_PHASE_SQL = with_entries(
+    f"p AS (SELECT {phase_sql()} AS phase, duration_s FROM ranged WHERE duration_s IS NOT NULL), "
+    "g AS (SELECT phase, sum(duration_s) AS s FROM p WHERE phase IS NOT NULL GROUP BY phase) "
+    "SELECT phase, CAST(list_position(['Project planning', 'Analysis', 'Manuscript preparation', "
+    "'Revisions', 'Re-analysis'], phase) AS INTEGER) AS phase_rank, s / 3600.0 AS hours, "
+    "100.0 * s / nullif(sum(s) OVER (), 0) AS pct FROM g")
+
+# Every in-range entry with its client or "Other".
+LUMP_ENTRIES_SQL = with_entries(
+    "b AS (SELECT export_id, line_no, client, duration_s FROM ranged WHERE duration_s IS NOT NULL "
+    "AND client IS NOT NULL), "
+    "w AS (SELECT client, sum(duration_s) AS s FROM b GROUP BY client), "
+    "t AS (SELECT sum(s) AS tot FROM w) "
+    "SELECT b.export_id, b.line_no, b.client, b.duration_s, "
+    "CASE WHEN 100 * w.s > 3 * t.tot THEN b.client ELSE 'Other' END AS label "
+    "FROM b JOIN w USING (client), t")

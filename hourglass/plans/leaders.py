@@ -21,6 +21,7 @@ from hourglass.operators.aggregates import (
     top_with_ties_by,
 )
 from hourglass.operators.filters import DateLike, filter_date_range, trailing_year
+from hourglass.plans.reference import with_entries
 from hourglass.plans.params import (
     AUDIT_END,
     AUDIT_START,
@@ -179,3 +180,71 @@ def top_client_per_member_job(spark: SparkSession, tables_dir: str, start=AUDIT_
     """Top client(s) of every team member; entries without a member are left out."""
     e = load_entries(spark, tables_dir).where(F.col("member").isNotNull())
     return top_client_by(e, ["member"], start, end)
+
+
+# Reference SQL (DuckDB) -----------------------------------------------------------
+
+
+def _strict_top_sql(key: str, drop_null: bool = False, start=AUDIT_START, end=AUDIT_END) -> str:
+    where = f"WHERE {key} IS NOT NULL" if drop_null else ""
+    return with_entries(
+        f"g AS (SELECT {key}, CASE WHEN count(*) = count(duration_s) THEN sum(duration_s) END AS s "
+        f"FROM ranged {where} GROUP BY {key}) "
+        f"SELECT {key}, s / 3600.0 AS hours FROM g "
+        "WHERE (SELECT count(*) FROM g WHERE s IS NULL) = 0 AND s = (SELECT max(s) FROM g)",
+        start, end)
+
+
+def _dimension_groups_sql(part: str = "", source: str = "ranged") -> str:
+    p = f"{part}, " if part else ""
+    return (
+        f"g AS (SELECT {p}'client' AS dimension, client AS label, coalesce(sum(duration_s), 0) AS s "
+        f"FROM {source} GROUP BY ALL "
+        f"UNION ALL SELECT {p}'project', project, coalesce(sum(duration_s), 0) FROM {source} GROUP BY ALL "
+        f"UNION ALL SELECT {p}'description', description, coalesce(sum(duration_s), 0) FROM {source} "
+        "WHERE description IS NOT NULL GROUP BY ALL) ")
+
+
+# Leader(s) of each dimension, voided by a null group total.
+TOP_CLIENT_SQL = _strict_top_sql("client")
+TOP_PROJECT_SQL = _strict_top_sql("project")
+TOP_TASK_SQL = _strict_top_sql("description", drop_null=True)
+
+# Leaders of the year ending 2025-12-31.
+TRAILING_YEAR_TOP_CLIENT_SQL = _strict_top_sql("client", start="2024-12-31", end="2025-12-31")
+
+# Leaders per dimension with null durations skipped.
+TOP_LEADERS_SKIP_NULLS_SQL = with_entries(
+    _dimension_groups_sql()
+    + "SELECT dimension, label, s / 3600.0 AS hours FROM g "
+    "WHERE s = (SELECT max(s) FROM g g2 WHERE g2.dimension = g.dimension)")
+
+# Leaders per calendar year and dimension.
+YEARLY_LEADERS_SQL = with_entries(
+    "y AS (SELECT *, CAST(year(start_date) AS INTEGER) AS year FROM entries WHERE start_date IS NOT NULL), "
+    + _dimension_groups_sql("year", "y")
+    + "SELECT year, dimension, label, s / 3600.0 AS hours FROM g "
+    "WHERE s = (SELECT max(s) FROM g g2 WHERE g2.dimension = g.dimension AND g2.year = g.year)")
+
+# Top client of the trailing year at every month end from 2023-12-31 to 2025-12-31.
+ROLLING_YEAR_TOP_CLIENT_SQL = with_entries(
+    "m AS (SELECT CAST(last_day(d) AS DATE) AS as_of "
+    "FROM range(DATE '2023-12-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(d)), "
+    "g AS (SELECT m.as_of, e.client, coalesce(sum(e.duration_s), 0) AS s FROM m JOIN entries e "
+    "ON e.start_date BETWEEN CAST(m.as_of - INTERVAL 1 YEAR AS DATE) AND m.as_of GROUP BY ALL) "
+    "SELECT as_of, client, s / 3600.0 AS hours FROM g "
+    "WHERE s = (SELECT max(s) FROM g g2 WHERE g2.as_of = g.as_of)")
+
+# Top client per account, null durations skipped.
+TOP_CLIENT_PER_ACCOUNT_SQL = with_entries(
+    "g AS (SELECT account_id, client, coalesce(sum(duration_s), 0) AS s FROM ranged GROUP BY ALL) "
+    "SELECT account_id, client, s / 3600.0 AS hours FROM g "
+    "WHERE s = (SELECT max(s) FROM g g2 WHERE g2.account_id = g.account_id)",
+    with_account=True)
+
+# Top client per team member, null durations skipped.
+TOP_CLIENT_PER_MEMBER_SQL = with_entries(
+    "g AS (SELECT member, client, coalesce(sum(duration_s), 0) AS s FROM ranged "
+    "WHERE member IS NOT NULL GROUP BY ALL) "
+    "SELECT member, client, s / 3600.0 AS hours FROM g "
+    "WHERE s = (SELECT max(s) FROM g g2 WHERE g2.member = g.member)")

@@ -1,0 +1,42 @@
+"""Building blocks of the reference SQL that states what each report returns.
+
+The reference SQL runs on DuckDB over the stored tables registered as views
+under their own names.  It is written the plain way, one window over each
+whole group, and serves as an independent statement of every report's result
+in the tests.
+"""
+
+from __future__ import annotations
+
+from hourglass.plans.params import AUDIT_END, AUDIT_START
+from hourglass.sources.exports import TYPED_ENTRIES_SQL
+
+
+def with_entries(body: str, start=AUDIT_START, end=AUDIT_END, with_account: bool = False) -> str:
+    """Prefix ``body`` with the ``entries`` and in-range ``ranged`` CTEs."""
+    entries = TYPED_ENTRIES_SQL
+    if with_account:
+        entries = (f"SELECT e.*, f.account_id FROM ({TYPED_ENTRIES_SQL}) e "
+                   "JOIN export_files f ON e.export_id = f.export_id")
+    return (f"WITH entries AS ({entries}), "
+            f"ranged AS (SELECT * FROM entries WHERE start_date BETWEEN DATE '{start}' AND DATE '{end}'), "
+            + body)
+
+
+def wrap_sql(c: str, width: int) -> str:
+    """Greedy wrapping of a name at ``width`` characters, as DuckDB SQL."""
+    squeezed = f"trim(regexp_replace({c}, '\\s+', ' ', 'g'))"
+    packed = f"regexp_replace({squeezed}, '(.{{1,{width}}}|\\S+)(?: |$)', '\\1' || chr(10), 'g')"
+    return f"regexp_replace({packed}, '\\n$', '')"
+
+
+def phase_sql(c: str = "tags") -> str:
+    """Phase of a trimmed tag, or null, as DuckDB SQL."""
+    return (f"CASE WHEN {c} IN ('Grant preparation', 'Project planning', 'Protocol development') "
+            f"THEN 'Project planning' WHEN {c} IN ('Analysis', 'Manuscript preparation', 'Revisions', "
+            f"'Re-analysis') THEN {c} END")
+
+
+def rounded_text_sql(x: str) -> str:
+    """A number rounded half to even, written as an integer, ``NA`` if null."""
+    return f"coalesce(CAST(CAST(round_even({x}, 0) AS BIGINT) AS VARCHAR), 'NA')"
