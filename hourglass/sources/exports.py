@@ -115,50 +115,59 @@ def read_entry_table(spark: SparkSession, path: str, start=None, end=None) -> Da
 
 # Reference SQL (DuckDB) of the typed entries over a raw ``export_lines`` view.
 # Used as the common table expression of the reference SQL of every report.
-def _clean_sql(c: str) -> str:
+def clean_sql(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN {t} IN ('', 'NA') THEN NULL ELSE {t} END"
 
 
-def _date_sql(c: str) -> str:
-    t = _clean_sql(c)
+def date_sql(c: str) -> str:
+    t = clean_sql(c)
     p = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
     return (f"CASE WHEN regexp_matches({t}, '{p}') THEN try_cast("
             f"regexp_extract({t}, '{p}', 3) || '-' || regexp_extract({t}, '{p}', 1) || '-' || "
             f"regexp_extract({t}, '{p}', 2) AS DATE) END")
 
 
-def _ts_sql(dc: str, tc: str) -> str:
-    t = _clean_sql(tc)
+def clock_valid_sql(tc: str) -> str:
+    """DuckDB condition: the clock cell is a valid ``HH:MM:SS`` time."""
+    t = clean_sql(tc)
     p = r"^(\d{2}):(\d{2}):(\d{2})$"
-    ok = (f"regexp_matches({t}, '{p}') AND CAST(regexp_extract({t}, '{p}', 1) AS INT) <= 23 "
-          f"AND CAST(regexp_extract({t}, '{p}', 2) AS INT) <= 59 "
-          f"AND CAST(regexp_extract({t}, '{p}', 3) AS INT) <= 59")
-    return (f"CASE WHEN {_date_sql(dc)} IS NOT NULL AND ({ok}) THEN "
-            f"CAST({_date_sql(dc)} AS TIMESTAMP) + to_seconds("
-            f"CAST(regexp_extract({t}, '{p}', 1) AS BIGINT) * 3600 + "
-            f"CAST(regexp_extract({t}, '{p}', 2) AS BIGINT) * 60 + "
-            f"CAST(regexp_extract({t}, '{p}', 3) AS BIGINT)) END")
-
-
-def _duration_sql(c: str) -> str:
-    t = _clean_sql(c)
+    return (f"coalesce(regexp_matches({t}, '{p}') AND try_cast(regexp_extract({t}, '{p}', 1) AS INT) <= 23 "
+            f"AND try_cast(regexp_extract({t}, '{p}', 2) AS INT) <= 59 "
+            f"AND try_cast(regexp_extract({t}, '{p}', 3) AS INT) <= 59, false)")
+
+
+def ts_sql(dc: str, tc: str) -> str:
+    t = clean_sql(tc)
+    p = r"^(\d{2}):(\d{2}):(\d{2})$"
+    ok = (f"regexp_matches({t}, '{p}') AND try_cast(regexp_extract({t}, '{p}', 1) AS INT) <= 23 "
+          f"AND try_cast(regexp_extract({t}, '{p}', 2) AS INT) <= 59 "
+          f"AND try_cast(regexp_extract({t}, '{p}', 3) AS INT) <= 59")
+    return (f"CASE WHEN {date_sql(dc)} IS NOT NULL AND ({ok}) THEN "
+            f"CAST({date_sql(dc)} AS TIMESTAMP) + to_seconds("
+            f"try_cast(regexp_extract({t}, '{p}', 1) AS BIGINT) * 3600 + "
+            f"try_cast(regexp_extract({t}, '{p}', 2) AS BIGINT) * 60 + "
+            f"try_cast(regexp_extract({t}, '{p}', 3) AS BIGINT)) END")
+
+
+def duration_sql(c: str) -> str:
+    t = clean_sql(c)
     p = r"^(\d+):(\d{2}):(\d{2})$"
-    return (f"CASE WHEN regexp_matches({t}, '{p}') AND CAST(regexp_extract({t}, '{p}', 2) AS INT) <= 59 "
-            f"AND CAST(regexp_extract({t}, '{p}', 3) AS INT) <= 59 THEN "
+    return (f"CASE WHEN regexp_matches({t}, '{p}') AND try_cast(regexp_extract({t}, '{p}', 2) AS INT) <= 59 "
+            f"AND try_cast(regexp_extract({t}, '{p}', 3) AS INT) <= 59 THEN "
             f"try_cast(regexp_extract({t}, '{p}', 1) AS BIGINT) * 3600 + "
-            f"CAST(regexp_extract({t}, '{p}', 2) AS BIGINT) * 60 + "
-            f"CAST(regexp_extract({t}, '{p}', 3) AS BIGINT) END")
+            f"try_cast(regexp_extract({t}, '{p}', 2) AS BIGINT) * 60 + "
+            f"try_cast(regexp_extract({t}, '{p}', 3) AS BIGINT) END")
 
 
 TYPED_ENTRIES_SQL = (
     "SELECT export_id, line_no, "
-    + ", ".join(f"{_clean_sql(c)} AS {c}" for c in TEXT_FIELDS)
-    + f", {_date_sql('start_date')} AS start_date"
-    + f", {_ts_sql('start_date', 'start_time')} AS start_ts"
-    + f", {_date_sql('end_date')} AS end_date"
-    + f", {_ts_sql('end_date', 'end_time')} AS end_ts"
-    + f", {_duration_sql('duration')} AS duration_s"
-    + f", {_duration_sql('duration')} / 3600.0 AS hours"
+    + ", ".join(f"{clean_sql(c)} AS {c}" for c in TEXT_FIELDS)
+    + f", {date_sql('start_date')} AS start_date"
+    + f", {ts_sql('start_date', 'start_time')} AS start_ts"
+    + f", {date_sql('end_date')} AS end_date"
+    + f", {ts_sql('end_date', 'end_time')} AS end_ts"
+    + f", {duration_sql('duration')} AS duration_s"
+    + f", {duration_sql('duration')} / 3600.0 AS hours"
     + " FROM export_lines"
 )
