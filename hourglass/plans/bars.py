@@ -36,8 +36,9 @@ def _bars(
     width: int,
     part_cols: Sequence[str],
     percent: float,
+    duration: str = "duration_s",
 ) -> DataFrame:
-    g = sum_seconds(entries, [*part_cols, *keys])
+    g = sum_seconds(entries, [*part_cols, *keys], col=duration)
     g = g.withColumn("_wrapped", wrap_greedy(label_of, width))
     total = total_of(g, "seconds", part_cols)
     weight = F.sum("seconds").over(Window.partitionBy(*part_cols, "_wrapped"))
@@ -54,14 +55,22 @@ def _bars(
     return kept.withColumn("hours", F.col("seconds") / F.lit(3600.0))
 
 
+def client_bars(
+    entries: DataFrame, part_cols: Sequence[str] = (), width: int = CLIENT_WIDTH, percent: float = 3,
+    duration: str = "duration_s",
+) -> DataFrame:
+    """One bar row per (partition, client) from entries or from pre-summed ``duration`` rows."""
+    bars = _bars(entries, ["client"], "client", width, part_cols, percent, duration)
+    detail = F.concat(F.lit("<br>Client: "), F.col("client"), F.lit("<br>Hours: "), rounded_text(F.col("hours")))
+    return bars.select(*part_cols, "client", "hours", "label", "label_rank", detail.alias("detail"))
+
+
 def hours_by_client(
     entries: DataFrame, start: DateLike, end: DateLike, part_cols: Sequence[str] = (),
     width: int = CLIENT_WIDTH, percent: float = 3,
 ) -> DataFrame:
     """One bar row per client: hours, folded label and the label's rank."""
-    bars = _bars(filter_date_range(entries, start, end), ["client"], "client", width, part_cols, percent)
-    detail = F.concat(F.lit("<br>Client: "), F.col("client"), F.lit("<br>Hours: "), rounded_text(F.col("hours")))
-    return bars.select(*part_cols, "client", "hours", "label", "label_rank", detail.alias("detail"))
+    return client_bars(filter_date_range(entries, start, end), part_cols, width, percent)
 
 
 def hours_by_project(
@@ -138,18 +147,18 @@ def _bars_sql(keys: str, name: str, width: int, part: str = "") -> str:
         "AS INTEGER) AS label_rank FROM med) "
         f"SELECT {p}{keys}, s / 3600.0 AS hours, label, label_rank, s FROM lab JOIN rk USING ({p}label) "
         "WHERE survives",
-        with_account=bool(part))
+        with_account=bool(part), per_request=(part == "request_id"))
 
 
-def _client_bars_sql(part: str = "") -> str:
+def client_bars_sql(part: str = "") -> str:
     p = f"{part}, " if part else ""
     return (f"SELECT {p}client, hours, label, label_rank, '<br>Client: ' || client || '<br>Hours: ' || "
             f"{rounded_text_sql('s / 3600.0')} AS detail FROM ({_bars_sql('client', 'client', CLIENT_WIDTH, part)})")
 
 
 # Client hour bars with folded labels and ranks.
-HOURS_BY_CLIENT_SQL = _client_bars_sql()
-HOURS_BY_CLIENT_PER_ACCOUNT_SQL = _client_bars_sql("account_id")
+HOURS_BY_CLIENT_SQL = client_bars_sql()
+HOURS_BY_CLIENT_PER_ACCOUNT_SQL = client_bars_sql("account_id")
 
 # Project hour bars with labels pooled across clients.
 HOURS_BY_PROJECT_SQL = (

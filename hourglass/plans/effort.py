@@ -134,7 +134,7 @@ def lump_entries_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, en
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 
-def _shares_sql(key: str, keep_lone: bool = False, missing_as_other: bool = False, part: str = "") -> str:
+def shares_sql(key: str, keep_lone: bool = False, missing_as_other: bool = False, part: str = "") -> str:
     k = f"coalesce({key}, 'Other')" if missing_as_other else key
     p = f"{part}, " if part else ""
     on = f"USING ({part})" if part else "ON TRUE"
@@ -153,17 +153,17 @@ def _shares_sql(key: str, keep_lone: bool = False, missing_as_other: bool = Fals
         "FROM l GROUP BY ALL) "
         f"SELECT {p}label, hours, hours_rounded, "
         f"100 * hours_rounded / nullif(sum(hours_rounded) OVER ({over}), 0) AS pct FROM o",
-        with_account=bool(part))
+        with_account=bool(part), per_request=(part == "request_id"))
 
 
 # Effort shares per folded label.
-EFFORT_BY_CLIENT_SQL = _shares_sql("client")
-EFFORT_BY_PROJECT_SQL = _shares_sql("project")
-EFFORT_BY_PHASE_SQL = _shares_sql("tags")
-EFFORT_BY_TASK_SQL = _shares_sql("description")
-EFFORT_BY_TASK_MISSING_AS_OTHER_SQL = _shares_sql("description", missing_as_other=True)
-EFFORT_SHARE_KEEP_LONE_SQL = _shares_sql("project", keep_lone=True)
-EFFORT_BY_CLIENT_PER_ACCOUNT_SQL = _shares_sql("client", part="account_id")
+EFFORT_BY_CLIENT_SQL = shares_sql("client")
+EFFORT_BY_PROJECT_SQL = shares_sql("project")
+EFFORT_BY_PHASE_SQL = shares_sql("tags")
+EFFORT_BY_TASK_SQL = shares_sql("description")
+EFFORT_BY_TASK_MISSING_AS_OTHER_SQL = shares_sql("description", missing_as_other=True)
+EFFORT_SHARE_KEEP_LONE_SQL = shares_sql("project", keep_lone=True)
+EFFORT_BY_CLIENT_PER_ACCOUNT_SQL = shares_sql("client", part="account_id")
 
 # Hours and share per timeline phase.
 EFFORT_BY_TIMELINE_PHASE_SQL = with_entries(

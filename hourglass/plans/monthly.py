@@ -99,7 +99,7 @@ def monthly_phase_share_job(spark: SparkSession, tables_dir: str, start=AUDIT_ST
 # Reference SQL (DuckDB) -----------------------------------------------------------
 
 
-def _monthly_sql(strict: bool, part: str = "") -> str:
+def monthly_sql(strict: bool, part: str = "") -> str:
     p = f"{part}, " if part else ""
     if strict:
         pair_sum = "CASE WHEN count(*) = count(d) THEN sum(d) END"
@@ -123,13 +123,13 @@ def _monthly_sql(strict: bool, part: str = "") -> str:
         "AS year_month, project, client, pct, "
         "'Project: ' || project || '<br>Client: ' || client || '<br>Effort: ' || "
         f"{rounded_text_sql('pct')} || '%' AS detail FROM o",
-        with_account=bool(part))
+        with_account=bool(part), per_request=(part == "request_id"))
 
 
 # Monthly effort percentages per (project, client).
-MONTHLY_EFFORT_SQL = _monthly_sql(strict=True)
-MONTHLY_EFFORT_SKIP_NULLS_SQL = _monthly_sql(strict=False)
-MONTHLY_EFFORT_PER_ACCOUNT_SQL = _monthly_sql(strict=False, part="account_id")
+MONTHLY_EFFORT_SQL = monthly_sql(strict=True)
+MONTHLY_EFFORT_SKIP_NULLS_SQL = monthly_sql(strict=False)
+MONTHLY_EFFORT_PER_ACCOUNT_SQL = monthly_sql(strict=False, part="account_id")
 
 # Stacked monthly effort bars.
 MONTHLY_EFFORT_STACKED_SQL = (

@@ -12,15 +12,34 @@ from hourglass.plans.params import AUDIT_END, AUDIT_START
 from hourglass.sources.exports import TYPED_ENTRIES_SQL
 
 
-def with_entries(body: str, start=AUDIT_START, end=AUDIT_END, with_account: bool = False) -> str:
-    """Prefix ``body`` with the ``entries`` and in-range ``ranged`` CTEs."""
+# Effective inclusive range of every stored audit request.
+RESOLVED_REQUESTS_SQL = (
+    "SELECT request_id, account_id, s AS start_date, e AS end_date, s > e AS is_empty FROM ("
+    "SELECT request_id, account_id, greatest(coalesce(range_start, "
+    "CAST(CAST(requested_at AS DATE) - INTERVAL 1 YEAR AS DATE)), "
+    "CAST(CAST(requested_at AS DATE) - INTERVAL 5 YEAR AS DATE)) AS s, "
+    "least(coalesce(range_end, CAST(requested_at AS DATE)), CAST(requested_at AS DATE) + 1) AS e "
+    "FROM audit_requests)")
+
+
+def with_entries(body: str, start=AUDIT_START, end=AUDIT_END, with_account: bool = False,
+                 per_request: bool = False) -> str:
+    """Prefix ``body`` with the ``entries`` and in-range ``ranged`` CTEs.
+
+    With ``per_request``, ``ranged`` holds every entry once per audit request
+    whose account and effective range it falls in, with the ``request_id``.
+    """
     entries = TYPED_ENTRIES_SQL
-    if with_account:
+    if with_account or per_request:
         entries = (f"SELECT e.*, f.account_id FROM ({TYPED_ENTRIES_SQL}) e "
                    "JOIN export_files f ON e.export_id = f.export_id")
-    return (f"WITH entries AS ({entries}), "
-            f"ranged AS (SELECT * FROM entries WHERE start_date BETWEEN DATE '{start}' AND DATE '{end}'), "
-            + body)
+    if per_request:
+        ranged = (f"SELECT r.request_id, e.* FROM entries e JOIN ({RESOLVED_REQUESTS_SQL}) r "
+                  "ON e.account_id = r.account_id AND e.start_date BETWEEN r.start_date AND r.end_date "
+                  "WHERE NOT r.is_empty")
+    else:
+        ranged = f"SELECT * FROM entries WHERE start_date BETWEEN DATE '{start}' AND DATE '{end}'"
+    return f"WITH entries AS ({entries}), ranged AS ({ranged}), " + body
 
 
 def wrap_sql(c: str, width: int) -> str:
