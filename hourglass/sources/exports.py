@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.cells import (
     clean_cell,
-    parse_date_mdy,
-    parse_duration_seconds,
-    parse_timestamp,
+    clock_seconds_from_text,
+    date_from_text,
+    duration_from_text,
+    timestamp_from_parts,
 )
 from hourglass.sources.tables import EXPORT_FILES, EXPORT_LINES, read_table
 
@@ -35,31 +36,34 @@ ENTRY_FIELDS = TEXT_FIELDS + (
 )
 
 
-def typed_entry_columns(prefix_cols: tuple[str, ...] = ()) -> list:
-    """Select list that types raw cells; ``prefix_cols`` pass through first."""
-    cols = [F.col(c) for c in prefix_cols]
-    cols += [clean_cell(c).alias(c) for c in TEXT_FIELDS]
-    duration_s = parse_duration_seconds("duration")
-    cols += [
-        parse_date_mdy("start_date").alias("start_date"),
-        parse_timestamp("start_date", "start_time").alias("start_ts"),
-        parse_date_mdy("end_date").alias("end_date"),
-        parse_timestamp("end_date", "end_time").alias("end_ts"),
-        duration_s.alias("duration_s"),
-        (duration_s / F.lit(3600.0)).alias("hours"),
-    ]
-    return cols
-
-
 def type_entries(records: DataFrame, id_cols: tuple[str, ...] = ("export_id", "line_no")) -> DataFrame:
     """Type raw export records into entries, one output row per record.
 
-    Raw cell columns the input lacks are treated as all-null.
+    Raw cell columns the input lacks are treated as all-null.  Typing runs as
+    three stacked projections: clean every cell once, parse the cleaned
+    text, then combine dates with clock times.  Each cleaned or parsed value
+    is used more than once, so Catalyst keeps the steps apart and each
+    generated method stays small enough for the JIT to compile.
     """
     missing = [c for c in RAW_CELLS if c not in records.columns]
     if missing:
         records = records.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
-    return records.select(*typed_entry_columns(id_cols))
+    ids = [F.col(c) for c in id_cols]
+    cleaned = records.select(*ids, *[clean_cell(c).alias(c) for c in RAW_CELLS])
+    parsed = cleaned.select(
+        *ids, *TEXT_FIELDS,
+        date_from_text(F.col("start_date")).alias("start_date"),
+        clock_seconds_from_text(F.col("start_time")).alias("_start_clock"),
+        date_from_text(F.col("end_date")).alias("end_date"),
+        clock_seconds_from_text(F.col("end_time")).alias("_end_clock"),
+        duration_from_text(F.col("duration")).alias("duration_s"),
+    )
+    return parsed.select(
+        *ids, *TEXT_FIELDS,
+        "start_date", timestamp_from_parts(F.col("start_date"), F.col("_start_clock")).alias("start_ts"),
+        "end_date", timestamp_from_parts(F.col("end_date"), F.col("_end_clock")).alias("end_ts"),
+        "duration_s", (F.col("duration_s") / F.lit(3600.0)).alias("hours"),
+    )
 
 
 def load_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
