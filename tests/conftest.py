@@ -23,12 +23,12 @@ def data_root() -> str:
 def spark():
     from hourglass.session import local_session
 
+    from hourglass.session import shared_dir
+
     session = local_session(cores=4, shuffle_partitions=4, app="hourglass-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="hourglass-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not shared_dir(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-ckpt-"))
     yield session
 
 
