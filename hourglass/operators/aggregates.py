@@ -39,14 +39,17 @@ def top_with_ties(groups: DataFrame, measure: str = "seconds", void_on_null: boo
     """Every row whose ``measure`` equals the maximum.
 
     With ``void_on_null`` a single null measure empties the result, as a
-    maximum over a null is null.  The maximum and the null count are scalar
-    subqueries, so the rows are filtered where they lie, without a join.
+    maximum over a null is null.  The maximum and the null count come from one
+    scalar subquery (a partial-then-final aggregate), so the rows are filtered
+    where they lie, without a join or a single-partition window.
     """
-    best = groups.select(F.max(measure)).scalar()
-    keep = F.col(measure) == best
+    stats = groups.select(F.struct(
+        F.max(measure).alias("best"),
+        (F.count(F.lit(1)) - F.count(measure)).alias("nulls"),
+    )).scalar()
+    keep = F.col(measure) == stats.getField("best")
     if void_on_null:
-        nulls = groups.select(F.count(F.lit(1)) - F.count(measure)).scalar()
-        keep = keep & (nulls == 0)
+        keep = keep & (stats.getField("nulls") == 0)
     return groups.where(keep)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators.totals import count_where, total_of
@@ -94,6 +94,7 @@ def effort_shares(
         (F.col("seconds") / F.lit(3600.0)).alias("hours"),
         F.bround(F.col("seconds") / F.lit(3600.0), 0).alias("hours_rounded"),
     )
-    # At most 100 / percent labels survive per partition, so this total is tiny.
-    total = total_of(out, "hours_rounded", part_cols)
+    # At most 100 / percent labels plus "Other" remain per partition, so one
+    # window over them is cheap and avoids recomputing the pipeline for a total.
+    total = F.sum("hours_rounded").over(Window.partitionBy(*part_cols))
     return out.withColumn("pct", F.try_divide(F.col("hours_rounded") * 100, total))

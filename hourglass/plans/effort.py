@@ -7,7 +7,7 @@ before any total, fold or share is computed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.phases import phase_of, phase_rank
@@ -64,7 +64,8 @@ def effort_by_timeline_phase(entries: DataFrame, start: DateLike, end: DateLike)
     e = filter_date_range(entries, start, end).where(F.col("duration_s").isNotNull())
     e = e.withColumn("phase", phase_of("tags")).where(F.col("phase").isNotNull())
     g = e.groupBy("phase").agg(F.sum("duration_s").alias("seconds"))
-    total = g.select(F.sum("seconds")).scalar()
+    # At most five phases, so one window over them is cheap.
+    total = F.sum("seconds").over(Window.partitionBy())
     return g.select(
         "phase",
         phase_rank("phase").alias("phase_rank"),
