@@ -1,7 +1,7 @@
 """Minimum-raggedness line wrapping of bar labels.
 
-The dashboard's charts wrap long names with a dynamic program that minimises
-raggedness instead of packing greedily: the cost of a line is the square of
+Chart labels are wrapped with a dynamic program that minimises raggedness
+instead of packing greedily: the cost of a line is the square of
 the room left at its end, the last line is free, a line may exceed the width
 only when it holds a single word, and among equal totals the earliest break
 wins.  Words are separated by white space.

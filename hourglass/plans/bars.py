@@ -22,7 +22,7 @@ from hourglass.operators.ranking import rank_labels_by_median
 from hourglass.operators.stacking import stack_segments
 from hourglass.operators.totals import total_of
 from hourglass.plans.params import AUDIT_END, AUDIT_START
-from hourglass.plans.reference import rounded_text_sql, with_entries, wrap_sql
+from hourglass.plans.check_sql import rounded_text_sql, with_entries, wrap_sql
 from hourglass.sources.exports import load_entries, load_entries_with_account
 
 CLIENT_WIDTH = 15
@@ -126,7 +126,7 @@ def hours_by_client_per_account_job(
     return hours_by_client(load_entries_with_account(spark, tables_dir), start, end, part_cols=["account_id"])
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Check SQL (DuckDB) -----------------------------------------------------------
 
 
 def _bars_sql(keys: str, name: str, width: int, part: str = "") -> str:

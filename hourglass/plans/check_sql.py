@@ -1,9 +1,9 @@
-"""Building blocks of the reference SQL that states what each report returns.
+"""Building blocks of the check SQL that states what each report returns.
 
-The reference SQL runs on DuckDB over the stored tables registered as views
+The check SQL runs on DuckDB over the stored tables registered as views
 under their own names.  It is written the plain way, one window over each
-whole group, and serves as an independent statement of every report's result
-in the tests.
+whole group and one join per request, and serves as an independent
+statement of every report's result in the tests.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from hourglass.functions.phases import phase_of, phase_rank
 from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.lumping import OTHER, effort_shares, lump_entries
 from hourglass.plans.params import AUDIT_END, AUDIT_START
-from hourglass.plans.reference import phase_sql, with_entries
+from hourglass.plans.check_sql import phase_sql, with_entries
 from hourglass.sources.exports import load_entries, load_entries_with_account
 
 
@@ -132,7 +132,7 @@ def lump_entries_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, en
     return lump_client_entries(load_entries(spark, tables_dir), start, end)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Check SQL (DuckDB) -----------------------------------------------------------
 
 
 def shares_sql(key: str, keep_lone: bool = False, missing_as_other: bool = False, part: str = "") -> str:

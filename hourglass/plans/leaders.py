@@ -1,6 +1,6 @@
 """Leaders: the client, project or task with the most logged hours.
 
-The plain leaders follow the dashboard's rule: a group's total is null when
+The plain leaders follow the audit's strict rule: a group's total is null when
 any of its entries lacks a duration, and one null total voids the result.
 The ``*_skip_nulls`` and per-partition variants add only known durations.
 All tied leaders are returned, compared in whole seconds.
@@ -21,7 +21,7 @@ from hourglass.operators.aggregates import (
     top_with_ties_by,
 )
 from hourglass.operators.filters import DateLike, filter_date_range, trailing_year
-from hourglass.plans.reference import with_entries
+from hourglass.plans.check_sql import with_entries
 from hourglass.plans.params import (
     AUDIT_END,
     AUDIT_START,
@@ -154,7 +154,7 @@ def top_leaders_skip_nulls_job(spark: SparkSession, tables_dir: str, start=AUDIT
 
 
 def trailing_year_top_client_job(spark: SparkSession, tables_dir: str, as_of=TRAILING_AS_OF) -> DataFrame:
-    """The dashboard's default view: top client of the year ending on ``as_of``."""
+    """The default view: top client of the year ending on ``as_of``."""
     start, end = trailing_year(as_of)
     return top_client(load_entries(spark, tables_dir), start, end)
 
@@ -182,7 +182,7 @@ def top_client_per_member_job(spark: SparkSession, tables_dir: str, start=AUDIT_
     return top_client_by(e, ["member"], start, end)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Check SQL (DuckDB) -----------------------------------------------------------
 
 
 def _strict_top_sql(key: str, drop_null: bool = False, start=AUDIT_START, end=AUDIT_END) -> str:

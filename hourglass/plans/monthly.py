@@ -11,7 +11,7 @@ from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.periods import month_start, monthly_shares
 from hourglass.operators.stacking import stack_segments
 from hourglass.plans.params import AUDIT_END, AUDIT_START
-from hourglass.plans.reference import phase_sql, rounded_text_sql, with_entries
+from hourglass.plans.check_sql import phase_sql, rounded_text_sql, with_entries
 from hourglass.sources.exports import load_entries, load_entries_with_account
 
 
@@ -96,7 +96,7 @@ def monthly_phase_share_job(spark: SparkSession, tables_dir: str, start=AUDIT_ST
     return monthly_phase_share(load_entries(spark, tables_dir), start, end)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Check SQL (DuckDB) -----------------------------------------------------------
 
 
 def monthly_sql(strict: bool, part: str = "") -> str:

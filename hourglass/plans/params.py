@@ -6,7 +6,7 @@ import datetime as dt
 AUDIT_START = dt.date(2024, 7, 1)
 AUDIT_END = dt.date(2025, 7, 1)
 
-# Day the dashboard's default trailing-year view ends on.
+# Day the default trailing-year view ends on.
 TRAILING_AS_OF = dt.date(2025, 12, 31)
 
 # Month ends tracked by the rolling-year leader job.

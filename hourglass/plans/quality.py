@@ -20,7 +20,7 @@ from hourglass.functions.cells import (
 )
 from hourglass.functions.labels import name_key
 from hourglass.operators.aggregates import lenient_sum
-from hourglass.plans.reference import with_entries
+from hourglass.plans.check_sql import with_entries
 from hourglass.sources.exports import (
     TYPED_ENTRIES_SQL,
     clean_sql,
@@ -201,7 +201,7 @@ def quarantine_bad_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_bad_cells(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Check SQL (DuckDB) -----------------------------------------------------------
 
 # Groups of records equal in every cell but their ids.
 DUPLICATE_RECORDS_SQL = (

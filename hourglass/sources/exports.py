@@ -117,8 +117,8 @@ def read_entry_table(spark: SparkSession, path: str, start=None, end=None) -> Da
     return df.drop("start_month")
 
 
-# Reference SQL (DuckDB) of the typed entries over a raw ``export_lines`` view.
-# Used as the common table expression of the reference SQL of every report.
+# Check SQL (DuckDB) of the typed entries over a raw ``export_lines`` view.
+# Used as the common table expression of the check SQL of every report.
 def clean_sql(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN {t} IN ('', 'NA') THEN NULL ELSE {t} END"

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL, as multisets of rows."""
+"""Comparison of Spark results with DuckDB check SQL, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, tables_dir: str, sql: str, columns: list[str] | None = None) -> int:
-    """Assert that a Spark DataFrame and reference SQL return the same rows.
+    """Assert that a Spark DataFrame and check SQL return the same rows.
 
     Columns are matched by name (the SQL may return extra helper columns).
     Floats compare with a small relative tolerance.  Returns the row count.
@@ -77,9 +77,9 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, columns: list[str] | N
     idx = [cols.index(c) for c in columns]
     expected = [tuple(r[i] for i in idx) for r in duck]
     actual = [tuple(r[c] for c in columns) for r in spark_df.select(*columns).collect()]
-    assert len(actual) == len(expected), f"row count {len(actual)} != reference {len(expected)}"
+    assert len(actual) == len(expected), f"row count {len(actual)} != check SQL {len(expected)}"
     actual.sort(key=_row_key)
     expected.sort(key=_row_key)
     for a, e in zip(actual, expected):
-        assert all(_close(x, y) for x, y in zip(a, e)), f"row differs:\n  spark {a}\n  ref   {e}"
+        assert all(_close(x, y) for x, y in zip(a, e)), f"row differs:\n  spark {a}\n  sql   {e}"
     return len(actual)

@@ -1,4 +1,4 @@
-"""Data-quality jobs return the same rows as their reference SQL."""
+"""Data-quality jobs return the same rows as their check SQL."""
 
 from __future__ import annotations
 
@@ -19,13 +19,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_quality_matches_reference_sql(spark, sf001, name):
+def test_quality_matches_check_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_quality_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_quality_matches_check_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 

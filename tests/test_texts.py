@@ -112,7 +112,7 @@ def test_current_upload_keeps_only_latest_upload(spark, odd_dir):
     assert got.join(keep, "export_id", "left_anti").count() == 0
 
 
-def test_current_upload_matches_reference_sql(spark, sf001):
+def test_current_upload_matches_check_sql(spark, sf001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(uploads.current_upload_entries_job(spark, sf001), sf001, uploads.CURRENT_UPLOAD_ENTRIES_SQL)
