@@ -24,7 +24,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from hourglass.sources.exports import ENTRY_FIELDS, RAW_CELLS, type_entries
 from hourglass.sources.tables import EXPORT_TEXTS, read_table
 
-BOM = "﻿"
+BOM = "\ufeff"
+# Records per Arrow batch handed back to Spark, which bounds a task's Python memory.
+RECORDS_PER_OUTPUT_BATCH = 5000
 
 # Header names of a time-tracker CSV export and the raw cell column each fills.
 HEADER_COLUMNS = {
@@ -83,17 +85,20 @@ def split_records(texts: DataFrame, id_col: str, content_col: str = "content") -
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: dict[str, list] = {id_col: [], "record_no": [], "names": [], "cells": []}
         for batch in batches:
-            ids, nos, names_col, cells_col = [], [], [], []
             for key, content in zip(batch[id_col], batch[content_col]):
                 names, records = split_csv_text(content or "")
                 for no, cells in enumerate(records, start=1):
-                    ids.append(key)
-                    nos.append(no)
-                    names_col.append(names)
-                    cells_col.append(cells)
-            if ids:
-                yield pd.DataFrame({id_col: ids, "record_no": nos, "names": names_col, "cells": cells_col})
+                    out[id_col].append(key)
+                    out["record_no"].append(no)
+                    out["names"].append(names)
+                    out["cells"].append(cells)
+                    if len(out["record_no"]) >= RECORDS_PER_OUTPUT_BATCH:
+                        yield pd.DataFrame(out)
+                        out = {k: [] for k in out}
+        if out["record_no"]:
+            yield pd.DataFrame(out)
 
     return texts.select(id_col, content_col).mapInPandas(split, schema)
 

@@ -16,7 +16,7 @@ from hourglass.sources.csv_text import HEADER_COLUMNS, split_csv_text
 
 def test_split_handles_quotes_newlines_bom_and_final_newline():
     # Made-up upload text for the test: BOM, CRLF, a quoted comma, a doubled quote and an embedded newline.
-    text = '﻿Client,Tags,Duration\r\n"Acme, Inc","say ""hi""",01:00:00\r\nBirch,"two\nlines",\r\n'
+    text = '\ufeffClient,Tags,Duration\r\n"Acme, Inc","say ""hi""",01:00:00\r\nBirch,"two\nlines",\r\n'
     names, records = split_csv_text(text)
     assert names == ["Client", "Tags", "Duration"]
     assert records == [["Acme, Inc", 'say "hi"', "01:00:00"], ["Birch", "two\nlines", ""]]
@@ -39,7 +39,7 @@ def _as_text(frame: pd.DataFrame, rng: random.Random) -> str:
     text = buf.getvalue()
     if rng.random() < 0.3:
         text = text.rstrip("\r\n")
-    return ("﻿" if rng.random() < 0.3 else "") + text
+    return ("\ufeff" if rng.random() < 0.3 else "") + text
 
 
 def test_round_trip_of_stored_records(spark, sf0001):
@@ -81,10 +81,10 @@ def test_header_check(spark):
     # Made-up headers for the test: a BOM-prefixed complete header and one lacking Tags with a quoted extra name.
     full = ",".join(list(headers.REQUIRED_HEADERS) + ["User"])
     texts = spark.createDataFrame([
-        (1, "﻿" + full + "\nx"),
+        (1, "\ufeff" + full + "\nx"),
         (2, 'Client,Project,Description,"Amount, USD",Start date,Start time,End date,End time,Duration\n'),
     ], "text_id long, content string")
-    files = spark.createDataFrame([(9, ["﻿User"] + list(headers.REQUIRED_HEADERS))], "export_id long, header array<string>")
+    files = spark.createDataFrame([(9, ["\ufeffUser"] + list(headers.REQUIRED_HEADERS))], "export_id long, header array<string>")
     got = {(r["source"], r["file_id"]): r for r in headers.validate_headers(files, texts).collect()}
     assert got[("texts", 1)]["has_bom"] and got[("texts", 1)]["accepted"] and got[("texts", 1)]["extra"] == []
     assert got[("texts", 2)]["missing"] == ["Tags"] and got[("texts", 2)]["extra"] == ["Amount, USD"]
