@@ -32,14 +32,17 @@ def fold_label(
     keep_lone: bool = False,
     other: str = OTHER,
     label: str = "label",
+    total: Column | None = None,
 ) -> DataFrame:
     """Add ``label``: the key when its group is large, else ``other``.
 
     ``groups`` holds one row per (partition, key) with its seconds.  With
     ``keep_lone`` a single small category keeps its name (the older folding
-    rule); two or more small ones are all folded.
+    rule); two or more small ones are all folded.  A whole-table ``total`` may
+    be passed in when it is cheaper to take from the rows the groups came from.
     """
-    total = total_of(groups, seconds, part_cols)
+    if total is None or part_cols:
+        total = total_of(groups, seconds, part_cols)
     large = is_large(F.col(seconds), total, percent)
     folded = ~large
     if keep_lone:
@@ -64,7 +67,8 @@ def lump_entries(
     """
     base = entries.where(F.col(duration).isNotNull() & F.col(key).isNotNull())
     weights = base.groupBy(key).agg(F.sum(duration).alias("_w"))
-    labels = fold_label(weights, key, "_w", percent=percent, other=other).select(key, "label")
+    total = base.select(F.sum(duration)).scalar()
+    labels = fold_label(weights, key, "_w", percent=percent, other=other, total=total).select(key, "label")
     return base.join(labels, key)
 
 
@@ -86,7 +90,9 @@ def effort_shares(
     """
     base = entries.where(F.col(duration).isNotNull() & F.col(key).isNotNull())
     groups = base.groupBy(*part_cols, key).agg(F.sum(duration).alias("seconds"))
-    labelled = fold_label(groups, key, "seconds", part_cols, percent, keep_lone, other)
+    # The whole-table total is a plain sum over the entries, with no grouping shuffle.
+    total = None if part_cols else base.select(F.sum(duration)).scalar()
+    labelled = fold_label(groups, key, "seconds", part_cols, percent, keep_lone, other, total=total)
     out = labelled.groupBy(*part_cols, "label").agg(F.sum("seconds").alias("seconds"))
     out = out.select(
         *part_cols,

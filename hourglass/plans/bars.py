@@ -40,7 +40,9 @@ def _bars(
 ) -> DataFrame:
     g = sum_seconds(entries, [*part_cols, *keys], col=duration)
     g = g.withColumn("_wrapped", wrap_greedy(label_of, width))
-    total = total_of(g, "seconds", part_cols)
+    # The whole-table total is a plain sum over the entries, with no grouping shuffle.
+    total = (total_of(g, "seconds", part_cols) if part_cols
+             else entries.select(F.coalesce(F.sum(duration), F.lit(0))).scalar())
     weight = F.sum("seconds").over(Window.partitionBy(*part_cols, "_wrapped"))
     label = (F.when(F.col("_wrapped").isNull(), F.lit(None).cast("string"))
              .when(is_large(weight, total, percent), F.col("_wrapped"))
