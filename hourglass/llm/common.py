@@ -7,25 +7,29 @@ import sys
 import tempfile
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.session import shared_dir
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and go on from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that the session names in ``spark.checkpoint.dir``.
 
-    The folder is the one that the session names in ``spark.checkpoint.dir``.
     Only a session on a single machine may do without the setting; it then
     gets a temporary folder.
     """
-    spark = df.sparkSession
     if not shared_dir(spark):
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-checkpoints-"))
+    return shared_dir(spark)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and go on from there."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
