@@ -124,25 +124,15 @@ def names_somebody(text: str) -> bool:
 
 def find_entities(text: str) -> list[tuple[int, int, str, re.Match]]:
     """Entities in text order without overlaps: start, end, kind and match."""
-    found: list[tuple[int, int, str, re.Match]] = []
+    found, left = [], text
     digits = DIGIT.search(text) is not None
     for kind, pattern in PATTERNS.items():
         if "@" in text if kind == "email" else names_somebody(text) if kind == "person" else digits:
-            for m in pattern.finditer(text):
-                start, end = m.span(2) if kind == "person" else m.span()
-                found.append((start, end, kind, m))
-    taken, kept = [], []
-    order = {kind: i for i, kind in enumerate(PATTERNS)}
-    for entity in sorted(found, key=lambda e: (e[0], order[e[2]])):
-        if taken and entity[0] < taken[-1]:
-            if order[entity[2]] >= order[kept[-1][2]]:
-                continue
-            kept.pop(), taken.pop()
-            if taken and entity[0] < taken[-1]:
-                continue
-        kept.append(entity)
-        taken.append(entity[1])
-    return kept
+            new = [(*m.span(2 if kind == "person" else 0), kind, m) for m in pattern.finditer(left)]
+            for start, end, _, _ in new:  # later kinds don't see it
+                left = left[:start] + "\0" * (end - start) + left[end:]
+            found += new
+    return sorted(found, key=lambda entity: entity[0])
 
 
 def pseudonymized(text: str, key: bytes, clashes: dict[str, int]) -> tuple[str, list[tuple[str, int, int]]]:
