@@ -131,10 +131,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id are one document.
 
     Equal shingle sets are one class from the start, and the forest holds one
-    document of each.  Confirming goes in two rounds: first the best
-    candidate of every document; then only the candidates still in different
-    classes, and for each of them the best-linked document of the other's
-    class, the likely original of a group of edited copies.
+    document of each.  Candidates that earlier links have brought into one
+    class needn't be confirmed, so confirming goes in three rounds: two
+    candidates of every document; one of every two classes that still have
+    candidates between them; and all that are left.  The later rounds also try
+    the best-linked document of the other's class, the likely original of a
+    group of edited copies.
     """
     ship_with_tasks(__name__)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -144,12 +146,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialized(linkable.groupBy("set_key", "signature", "low_bytes").agg(F.min("doc_id").alias("doc_id")))
     pairs = materialized(candidate_pairs(sets))
 
-    sides = pairs.select("a", "b", "agreement", F.explode(F.array("a", "b")).alias("id"))
-    best = sides.groupBy("id").agg(F.max(F.struct("agreement", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
-    links = materialized(confirmed_links(docs, materialized(best)))
-    classes = materialized(_with_hub(connected_components(links), links))
-    more = materialized(_open_pairs(pairs, classes).join(best, ["a", "b"], "left_anti"))
-    links = links.union(materialized(confirmed_links(docs, more)))
+    tried = materialized(_first_pairs(pairs))
+    links = materialized(confirmed_links(docs, tried))
+    for best_only in (True, False):
+        classes = materialized(_with_hub(connected_components(links), links))
+        more = materialized(_open_pairs(pairs, classes, best_only).join(tried, ["a", "b"], "left_anti"))
+        links = materialized(links.union(confirmed_links(docs, more)))
+        tried = tried.union(more)
     classes = connected_components(links).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
@@ -159,6 +162,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _first_pairs(pairs: DataFrame) -> DataFrame:
+    """For every document its closest candidate and the one with the smallest id, where a group's links meet."""
+    sides = pairs.select(F.col("a").alias("id"), F.col("b").alias("other"), "agreement").union(pairs.select("b", "a", "agreement"))
+    picked = sides.groupBy("id").agg(F.max(F.struct("agreement", "other"))["other"].alias("closest"), F.min("other").alias("lowest"))
+    return picked.select("id", F.explode(F.array("closest", "lowest")).alias("other")) \
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _with_hub(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``hub``, the document of the class with the most links."""
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
@@ -166,12 +177,18 @@ def _with_hub(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(hubs.select("component", F.col("h.id").alias("hub")), "component")
 
 
-def _open_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Candidates between different classes, as they are and with the hub of either class in its member's place."""
+def _open_pairs(pairs: DataFrame, classes: DataFrame, best_only: bool) -> DataFrame:
+    """Candidates between different classes, as they are and with the hub of either class in its member's place.
+
+    With ``best_only``, the closest candidates stand for all between two classes.
+    """
     side = lambda c: classes.select(F.col("id").alias(c), F.col("component").alias(f"class_{c}"), F.col("hub").alias(f"hub_{c}"))
     apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left") \
-        .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b"))
-    tries = F.array(F.struct("a", "b"), F.struct("a", F.coalesce("hub_b", "b").alias("b")), F.struct(F.coalesce("hub_a", "a").alias("a"), "b"))
+        .select("a", "b", "agreement", *[F.coalesce(f"{x}_{c}", c).alias(f"{x}_{c}") for x in ("class", "hub") for c in "ab"]).where("class_a <> class_b")
+    if best_only:
+        between = [F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high")]
+        apart = apart.groupBy(*between).agg(F.max(F.struct("agreement", "a", "b", "hub_a", "hub_b")).alias("p")).select("p.*")
+    tries = F.array(F.struct("a", "b"), F.struct("a", F.col("hub_b").alias("b")), F.struct(F.col("hub_a").alias("a"), "b"))
     return apart.select(F.explode(tries).alias("t")).select(F.least("t.a", "t.b").alias("a"), F.greatest("t.a", "t.b").alias("b")).distinct()
 
 
