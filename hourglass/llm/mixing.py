@@ -98,8 +98,9 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     shuffled = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", F.lit("order")))
     more = (F.sum("tokens").over(shuffled) - F.col("tokens") / 2 <= F.col("rest")).cast("int")
     copies = sizes.join(F.broadcast(planned), "_source").select("_source", "_block", (F.col("whole") + more).alias("_copies"))
-    dealt = docs.withColumns({"_source": source, "_block": block}).join(F.broadcast(copies), ["_source", "_block"])
-    return dealt.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_source", "_block", "_copies")
+    rows = docs.drop("mix_pass").select(F.struct("*").alias("row"), source.alias("_source"), block.alias("_block"))
+    return rows.join(F.broadcast(copies), ["_source", "_block"]) \
+        .select("row.*", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("mix_pass"))
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
