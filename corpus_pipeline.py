@@ -28,8 +28,9 @@ MAX_LEAKED_SHARE = 0.0
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = identify_languages(rows, fit_languages(docs))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
