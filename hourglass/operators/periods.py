@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.operators.aggregates import lenient_sum, strict_sum
+from hourglass.operators.joins import join_null_safe
 from hourglass.operators.lumping import OTHER
 
 
@@ -41,8 +42,8 @@ def monthly_shares(
     makes its pair and its month null, and null shares are never folded;
     otherwise null durations are dropped first.
 
-    The month total is a window over the aggregated (month, project, client)
-    rows, never over entries.
+    The month totals are summed apart and joined back, so no task holds all
+    pairs of a month.
     """
     base = entries.where(F.col("client").isNotNull() & F.col("project").isNotNull())
     if not strict:
@@ -50,9 +51,8 @@ def monthly_shares(
     base = base.withColumn("month_start", month_start())
     summed = strict_sum(duration) if strict else lenient_sum(duration)
     pairs = base.groupBy(*part_cols, "month_start", "project", "client").agg(summed.alias("seconds"))
-    w = Window.partitionBy(*part_cols, "month_start")
-    month_total = F.when(F.count(F.lit(1)).over(w) == F.count("seconds").over(w), F.sum("seconds").over(w))
-    pairs = pairs.withColumn("_total", month_total)
+    keys = [*part_cols, "month_start"]
+    pairs = join_null_safe(pairs, pairs.groupBy(*keys).agg(strict_sum("seconds").alias("_total")), keys)
     pct = F.when(F.col("_total") != 0, F.col("seconds") * F.lit(100.0) / F.col("_total"))
     small = F.col("seconds") * F.lit(100) < F.lit(below_pct) * F.col("_total")
     folded = pairs.select(

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators.filters import DateLike
+from hourglass.operators.materialize import reuse_once
 from hourglass.plans import bars, effort, leaders, monthly, timeline
 from hourglass.plans.params import AUDIT_END, AUDIT_START
 from hourglass.sources.exports import read_entry_table, write_entry_table
+from hourglass.sources.headers import accepted_files, split_by_header
 from hourglass.sources.tables import EXPORT_FILES, EXPORT_LINES, EXPORT_TEXTS, read_table
 from hourglass.sources.uploads import combine_uploads
 
@@ -45,15 +47,17 @@ REPORTS: dict[str, Callable[[DataFrame, DateLike, DateLike], DataFrame]] = {
 
 
 def audit_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All uploaded entries in the shape the reports read.
+    """The entries of every usable upload in the shape the reports read.
+
+    Files whose header lacks a column that the reports need are left out.
 
     File order is (source, file id, record number); the source and file id
     together form the ``export_id`` the timeline orders by.
     """
     combined = combine_uploads(
         read_table(spark, tables_dir, EXPORT_LINES),
-        read_table(spark, tables_dir, EXPORT_FILES),
-        read_table(spark, tables_dir, EXPORT_TEXTS),
+        accepted_files(read_table(spark, tables_dir, EXPORT_FILES)),
+        split_by_header(read_table(spark, tables_dir, EXPORT_TEXTS))[0],
     )
     return combined.select(
         F.struct("source", "file_id").alias("export_id"), F.col("record_no").alias("line_no"),
@@ -80,11 +84,14 @@ def write_time_audit(
     paths = {}
     for name, report in REPORTS.items():
         path = os.path.join(out_dir, name)
-        report(entries, start, end).write.mode("overwrite").parquet(path)
+        report(entries, start, end).write.parquet(path)
         paths[name] = path
     return paths
 
 
 def time_audit_dashboard_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
-    """All eleven reports of the audit range over every upload, as (report, JSON row)."""
-    return time_audit(audit_entries(spark, tables_dir), start, end)
+    """All eleven reports of the audit range over every usable upload, as (report, JSON row).
+
+    The typed entries are written once to the shared folder, and each report reads them there.
+    """
+    return time_audit(reuse_once(audit_entries(spark, tables_dir)), start, end)

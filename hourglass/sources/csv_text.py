@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from hourglass.sources.exports import ENTRY_FIELDS, RAW_CELLS, type_entries
 from hourglass.sources.tables import EXPORT_TEXTS, read_table
 
 BOM = "\ufeff"
+LONE_RETURN = re.compile(r"\r(?!\n)")
 # Records per Arrow batch handed back to Spark, which bounds a task's Python memory.
 RECORDS_PER_OUTPUT_BATCH = 5000
 
@@ -51,11 +53,19 @@ def split_csv_text(content: str) -> tuple[list[str], list[list[str | None]]]:
 
     A leading byte-order mark is dropped; blank lines at the very end are no
     records; short records are padded with nulls.  A header name that repeats
-    keeps its first column only.
+    keeps its first column only.  Cells may have any length, and a carriage
+    return without a line feed is part of its cell.
     """
     if content.startswith(BOM):
         content = content[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    # The csv module would end a record at a lone carriage return, so a character that the text lacks stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in content) if LONE_RETURN.search(content) else None
+    if stand_in:
+        content = LONE_RETURN.sub(stand_in, content)
     rows = list(csv.reader(io.StringIO(content, newline="")))
+    if stand_in:
+        rows = [[cell.replace(stand_in, "\r") for cell in row] for row in rows]
     if not rows:
         return [], []
     header, records = rows[0], rows[1:]

@@ -94,14 +94,17 @@ def ingest_export_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_entries(spark, tables_dir)
 
 
-def write_entry_table(entries: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write typed entries as Parquet partitioned by start month.
+def write_entry_table(entries: DataFrame, path: str) -> None:
+    """Write typed entries to a new folder as Parquet partitioned by start month.
+
+    Rows are first brought together by month, in tasks of even size, so that
+    not every task writes a file for every month.
 
     Date-range reports over the written table then prune whole months at the
     scan; entries without a start date land in the null partition.
     """
-    (entries.withColumn("start_month", F.trunc("start_date", "month"))
-     .write.mode(mode).partitionBy("start_month").parquet(path))
+    (entries.withColumn("start_month", F.trunc("start_date", "month")).hint("rebalance", "start_month")
+     .write.partitionBy("start_month").parquet(path))
 
 
 def read_entry_table(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:

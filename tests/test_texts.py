@@ -28,6 +28,21 @@ def test_split_header_only_and_short_records():
     assert split_csv_text("") == ([], [])
 
 
+def test_cells_of_any_length_and_lone_returns():
+    long = "n" * 200_000
+    assert split_csv_text(f"Client,Tags\r\nA\rB,\"{long}\rx\"\r\nC,d\n") == (["Client", "Tags"], [["A\rB", f"{long}\rx"], ["C", "d"]])
+
+
+def test_quoted_first_name_behind_a_byte_order_mark(spark):
+    # Made-up headers for the test.
+    names = ",".join(f'"{h}"' for h in headers.REQUIRED_HEADERS)
+    texts = spark.createDataFrame([(1, "\ufeff" + names + "\r\nx"), (2, names.replace("Client", 'Cl""ient'))], "text_id long, content string")
+    found = {r.text_id: r for r in texts.select("text_id", *headers.check_header(headers.header_line_names(F.col("content")))).collect()}
+    assert (found[1].has_bom, found[1].accepted, found[1].extra) == (True, True, [])
+    assert (found[2].has_bom, found[2].missing, found[2].extra) == (False, ["Client"], ['Cl"ient'])
+    assert split_csv_text("\ufeff" + names)[0] == list(headers.REQUIRED_HEADERS)
+
+
 def _as_text(frame: pd.DataFrame, rng: random.Random) -> str:
     names = list(HEADER_COLUMNS)
     rng.shuffle(names)
