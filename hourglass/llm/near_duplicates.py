@@ -148,9 +148,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     tried = materialized(_first_pairs(pairs))
     links = materialized(confirmed_links(docs, tried))
-    for best_only in (True, False):
+    for every in (False, True):
         classes = materialized(_with_hub(connected_components(links), links))
-        more = materialized(_open_pairs(pairs, classes, best_only).join(tried, ["a", "b"], "left_anti"))
+        more = materialized(_open_pairs(pairs, classes, every).join(tried, ["a", "b"], "left_anti"))
         links = materialized(links.union(confirmed_links(docs, more)))
         tried = tried.union(more)
     classes = connected_components(links).withColumnRenamed("id", "first_id")
@@ -177,19 +177,19 @@ def _with_hub(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(hubs.select("component", F.col("h.id").alias("hub")), "component")
 
 
-def _open_pairs(pairs: DataFrame, classes: DataFrame, best_only: bool) -> DataFrame:
-    """Candidates between different classes, as they are and with the hub of either class in its member's place.
+def _open_pairs(pairs: DataFrame, classes: DataFrame, every: bool) -> DataFrame:
+    """Candidates between different classes: the closest of every two classes, or ``every`` one.
 
-    With ``best_only``, the closest candidates stand for all between two classes.
+    The closest are also tried with the hub of either class in its member's place.
     """
     side = lambda c: classes.select(F.col("id").alias(c), F.col("component").alias(f"class_{c}"), F.col("hub").alias(f"hub_{c}"))
     apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left") \
         .select("a", "b", "agreement", *[F.coalesce(f"{x}_{c}", c).alias(f"{x}_{c}") for x in ("class", "hub") for c in "ab"]).where("class_a <> class_b")
-    if best_only:
-        between = [F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high")]
-        apart = apart.groupBy(*between).agg(F.max(F.struct("agreement", "a", "b", "hub_a", "hub_b")).alias("p")).select("p.*")
+    between = [F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high")]
+    closest = apart.groupBy(*between).agg(F.max(F.struct("agreement", "a", "b", "hub_a", "hub_b")).alias("p")).select("p.*")
     tries = F.array(F.struct("a", "b"), F.struct("a", F.col("hub_b").alias("b")), F.struct(F.col("hub_a").alias("a"), "b"))
-    return apart.select(F.explode(tries).alias("t")).select(F.least("t.a", "t.b").alias("a"), F.greatest("t.a", "t.b").alias("b")).distinct()
+    tried = closest.select(F.explode(tries).alias("t")).select(F.least("t.a", "t.b").alias("a"), F.greatest("t.a", "t.b").alias("b"))
+    return (tried.union(apart.select("a", "b")) if every else tried).distinct()
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
