@@ -75,24 +75,52 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signature", "low_bytes"])
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs among the rows of one sorted partition."""
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Iterator[tuple[np.ndarray, ...]]]]:
+    """Each batch of a sorted partition with its candidates: places i and j of rows of different classes, and their agreement."""
     rest = None
     for batch in batches:
         if rest is not None:
             batch = pd.concat([rest, batch], ignore_index=True)
-        old, rest = 0 if rest is None else len(rest), batch.tail(NEIGHBOURS)
-        ids, tree = batch["doc_id"].to_numpy(), batch["tree"].to_numpy()
-        head = np.frombuffer(b"".join(x[:4] for x in batch["key"]), dtype=">u4")
-        low = np.frombuffer(b"".join(batch["low_bytes"]), dtype=np.uint8).reshape(len(batch), -1)
-        for step in range(1, NEIGHBOURS + 1):
-            near = np.flatnonzero((head[step:] == head[:-step]) & (tree[step:] == tree[:-step]))
-            near = near[near + step >= old]
-            agreement = (low[near] == low[near + step]).mean(axis=1) if len(near) else np.empty(0)
+        yield batch, _within(batch, 0 if rest is None else len(rest))
+        rest = batch.tail(NEIGHBOURS)
+
+
+def _within(batch: pd.DataFrame, old: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Candidates in one batch, without those among its first ``old`` rows."""
+    tree, component = batch["tree"].to_numpy(), batch["component"].to_numpy()
+    head = np.frombuffer(b"".join(x[:4] for x in batch["key"]), dtype=">u4")
+    low = np.frombuffer(b"".join(batch["low_bytes"]), dtype=np.uint8).reshape(len(batch), -1)
+    for step in range(1, NEIGHBOURS + 1):
+        near = np.flatnonzero((head[step:] == head[:-step]) & (tree[step:] == tree[:-step]) & (component[step:] != component[:-step]))
+        near = near[near + step >= old]
+        if len(near):
+            agreement = (low[near] == low[near + step]).mean(axis=1)
             near, agreement = near[agreement >= MIN_AGREEMENT], agreement[agreement >= MIN_AGREEMENT]
-            if len(near):
-                a, b = ids[near], ids[near + step]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "agreement": agreement})
+            yield near, near + step, agreement
+
+
+def _best_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every row with candidates, the closest one, and the hub with the most links among their classes."""
+    for batch, found in _neighbours(batches):
+        ids, hubs, links = (batch[c].to_numpy() for c in ("doc_id", "hub", "links"))
+        agreement, closest = np.zeros(len(ids)), np.zeros(len(ids), dtype=np.int64)
+        most, hub = np.full(len(ids), -1, dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+        for left, right, agree in found:
+            for i, j in ((left, right), (right, left)):
+                closer = agree > agreement[i]
+                agreement[i[closer]], closest[i[closer]] = agree[closer], ids[j[closer]]
+                larger = (links[j] > most[i]) | ((links[j] == most[i]) & (hubs[j] < hub[i]))
+                most[i[larger]], hub[i[larger]] = links[j[larger]], hubs[j[larger]]
+        best = pd.DataFrame({"component": batch["component"], "id": ids, "agreement": agreement, "closest": closest, "links": most, "hub": hub})
+        yield best[most >= 0]
+
+
+def _all_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All candidate pairs."""
+    for batch, found in _neighbours(batches):
+        ids = batch["doc_id"].to_numpy()
+        for i, j, _ in found:
+            yield pd.DataFrame({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,20 +129,32 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Neighbours in the forest's orders: a, b (a < b) and how far their signatures agree."""
+def forest(members: DataFrame) -> DataFrame:
+    """The forest's orders of ``members``, each sorted by its own part of the signature."""
     width = 4 * DEPTH
-    orders = sketches.select("doc_id", "low_bytes", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")) \
-        .select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "low_bytes", "doc_id")
+    orders = members.select("*", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree")) \
+        .select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "low_bytes", "doc_id", "component", "hub", "links")
     # Ranges, not hashes: a crowded region spreads over tasks. A pair cut apart in one order meets in the others.
-    in_order = orders.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
-    pairs = in_order.mapInPandas(_neighbours, "a long, b long, agreement double")
-    return pairs.groupBy("a", "b").agg(F.max("agreement").alias("agreement"))
+    return orders.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
+
+
+def best_pairs(members: DataFrame) -> DataFrame:
+    """At most two candidates (a, b) of every class: its closest, and the hub of the best-linked class next to it."""
+    best = forest(members).mapInPandas(_best_neighbours, "component long, id long, agreement double, closest long, links long, hub long")
+    picked = best.groupBy("component").agg(
+        F.max(F.struct("agreement", "id", F.col("closest").alias("other"))).alias("near"),
+        F.max(F.struct("links", (-F.col("hub")).alias("order"), "id", F.col("hub").alias("other"))).alias("large"))
+    pairs = picked.select(F.explode(F.array(*[F.struct(f"{c}.id", f"{c}.other") for c in ("near", "large")])).alias("p"))
+    return pairs.select(F.least("p.id", "p.other").alias("a"), F.greatest("p.id", "p.other").alias("b")).distinct()
+
+
+def all_pairs(members: DataFrame) -> DataFrame:
+    """All candidates (a, b) of different classes."""
+    return forest(members).mapInPandas(_all_neighbours, "a long, b long").distinct()
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = pairs.select("a", "b")
     few = to_every_task(pairs)
     side = lambda c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")).join(few, c)
     return side("a").join(side("b"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInPandas(_confirm, "a long, b long")
@@ -132,11 +172,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal shingle sets are one class from the start, and the forest holds one
     document of each.  Candidates that earlier links have brought into one
-    class needn't be confirmed, so confirming goes in three rounds: two
-    candidates of every document; one of every two classes that still have
-    candidates between them; and all that are left.  The later rounds also try
-    the best-linked document of the other's class, the likely original of a
-    group of edited copies.
+    class needn't be confirmed, so confirming goes in three rounds.  The first
+    two try at most two candidates of every class: the closest one, and the
+    best-linked document of the classes next to it, the likely original of a
+    group of edited copies.  The third tries all that are left.
     """
     ship_with_tasks(__name__)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -144,15 +183,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, set_key binary, signature binary, low_bytes binary"))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = materialized(linkable.groupBy("set_key", "signature", "low_bytes").agg(F.min("doc_id").alias("doc_id")))
-    pairs = materialized(candidate_pairs(sets))
-
-    tried = materialized(_first_pairs(pairs))
+    alone = sets.select("*", *[F.col("doc_id").alias(c) for c in ("component", "hub")], F.lit(0).cast("long").alias("links"))
+    tried = materialized(best_pairs(alone))
     links = materialized(confirmed_links(docs, tried))
-    for every in (False, True):
-        classes = materialized(_with_hub(connected_components(links), links))
-        more = materialized(_open_pairs(pairs, classes, every).join(tried, ["a", "b"], "left_anti"))
-        links = materialized(links.union(confirmed_links(docs, more)))
-        tried = tried.union(more)
+    # A document without a candidate by now has none at all, so the later rounds sort only the others.
+    crowded = sets.join(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    for choose in (best_pairs, all_pairs):
+        pairs = materialized(choose(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
+        links, tried = materialized(links.union(confirmed_links(docs, pairs))), tried.union(pairs)
     classes = connected_components(links).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
@@ -162,34 +200,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _first_pairs(pairs: DataFrame) -> DataFrame:
-    """For every document its closest candidate and the one with the smallest id, where a group's links meet."""
-    sides = pairs.select(F.col("a").alias("id"), F.col("b").alias("other"), "agreement").union(pairs.select("b", "a", "agreement"))
-    picked = sides.groupBy("id").agg(F.max(F.struct("agreement", "other"))["other"].alias("closest"), F.min("other").alias("lowest"))
-    return picked.select("id", F.explode(F.array("closest", "lowest")).alias("other")) \
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-
-
-def _with_hub(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``hub``, the document of the class with the most links."""
+def _with_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each document's class so far, and the class's document with the most links (``hub``, ``links``)."""
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+    classes = connected_components(links)
     hubs = classes.join(degree, "id").groupBy("component").agg(F.max(F.struct("count", "id")).alias("h"))
-    return classes.join(hubs.select("component", F.col("h.id").alias("hub")), "component")
-
-
-def _open_pairs(pairs: DataFrame, classes: DataFrame, every: bool) -> DataFrame:
-    """Candidates between different classes: the closest of every two classes, or ``every`` one.
-
-    The closest are also tried with the hub of either class in its member's place.
-    """
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("component").alias(f"class_{c}"), F.col("hub").alias(f"hub_{c}"))
-    apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left") \
-        .select("a", "b", "agreement", *[F.coalesce(f"{x}_{c}", c).alias(f"{x}_{c}") for x in ("class", "hub") for c in "ab"]).where("class_a <> class_b")
-    between = [F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high")]
-    closest = apart.groupBy(*between).agg(F.max(F.struct("agreement", "a", "b", "hub_a", "hub_b")).alias("p")).select("p.*")
-    tries = F.array(F.struct("a", "b"), F.struct("a", F.col("hub_b").alias("b")), F.struct(F.col("hub_a").alias("a"), "b"))
-    tried = closest.select(F.explode(tries).alias("t")).select(F.least("t.a", "t.b").alias("a"), F.greatest("t.a", "t.b").alias("b"))
-    return (tried.union(apart.select("a", "b")) if every else tried).distinct()
+    known = classes.join(hubs, "component").select(F.col("id").alias("doc_id"), "component", F.col("h.id").alias("hub"), F.col("h.count").alias("links"))
+    return materialized(sets.join(known, "doc_id", "left").select(
+        *sets.columns, *[F.coalesce(c, "doc_id").alias(c) for c in ("component", "hub")], F.coalesce("links", F.lit(0)).alias("links")))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
