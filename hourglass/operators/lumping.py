@@ -58,14 +58,15 @@ def lump_entries(
     """Label every entry with its category or ``other``, keeping entry rows.
 
     Entries with a null duration or key are dropped first.  Category weights
-    come from a partial-then-final aggregate; the labels are joined back to the
-    entries on the key.  The per-key table is small next to the entries and is
-    broadcast by AQE when its measured size allows.
+    come from a partial-then-final aggregate.  Only large categories are looked
+    up, at most ``100 / percent`` of them, so they are sent to every task and
+    the entries are never shuffled.
     """
     base = entries.where(F.col(duration).isNotNull() & F.col(key).isNotNull())
     weights = base.groupBy(key).agg(F.sum(duration).alias("_w"))
-    labels = fold_label(weights, key, "_w", percent=percent, other=other).select(key, "label")
-    return base.join(labels, key)
+    large = weights.where(is_large(F.col("_w"), total_of(weights, "_w"), percent)).select(key, F.col(key).alias("label"))
+    bounded = F.broadcast(large) if percent >= 0.1 else large
+    return base.join(bounded, key, "left").withColumn("label", F.coalesce("label", F.lit(other)))
 
 
 def effort_shares(

@@ -40,15 +40,19 @@ CHECKED_CELLS = ("start_date", "start_time", "end_date", "end_time", "duration")
 def duplicate_records(lines: DataFrame) -> DataFrame:
     """Groups of raw records equal in every cell but their ids.
 
+    Records are compared by the SHA-256 digest of all their cells, so long
+    descriptions are never shuffled; null equals null, but not an empty cell.
     Copies are reduced per (record, file) first, so a record copied many times
-    within a file is one row before the exact grouping over all cells; nulls
-    compare equal to nulls.  One row per group of two or more copies: the
-    first (export_id, line_no), the number of copies and of distinct files.
+    within a file is one row before the grouping.  One row per group of two or
+    more copies: the first (export_id, line_no), the number of copies and of
+    distinct files.
     """
     cells = [c for c in lines.columns if c not in ID_COLS]
-    per_file = lines.groupBy(*cells, "export_id").agg(
+    # JSON leaves null cells out and names the others, so different records never read alike.
+    record = F.unhex(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "true"}), 256))
+    per_file = lines.select(record.alias("_record"), *ID_COLS).groupBy("_record", "export_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first_line"))
-    groups = per_file.groupBy(*cells).agg(
+    groups = per_file.groupBy("_record").agg(
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("files"),
         F.min(F.struct("export_id", "_first_line")).alias("_first"),

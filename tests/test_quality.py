@@ -38,3 +38,12 @@ def test_quarantine_keeps_typing_and_raw_text(spark):
               "start_time string, end_time string, duration string")
     got = {(r["column"], r["raw"]) for r in quality.quarantine_bad_cells(lines).collect()}
     assert got == {("end_date", "2024-02-01"), ("start_time", "25:00:00"), ("duration", "1:30")}
+
+
+def test_duplicate_records_tell_null_from_empty_and_count_files(spark):
+    # Made-up records for the test: (export_id, line_no, client, description).
+    rows = [(2, 1, "A", None), (1, 7, "A", None), (1, 5, "A", None), (1, 6, "A", ""), (1, 8, None, "A"),
+            (3, 1, "A\",\"description\":\"B", None), (3, 2, "A", "B"), (3, 3, "x", "y"), (3, 4, "x", "y")]
+    lines = spark.createDataFrame(rows, "export_id long, line_no long, client string, description string")
+    got = {tuple(r) for r in quality.duplicate_records(lines).collect()}
+    assert got == {(1, 5, 3, 2), (3, 3, 2, 1)}
