@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 import sys
 import tempfile
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from hourglass.session import shared_dir
 
+#: Short rows, such as pairs of ids, that one task takes with ease.
+ROWS_PER_TASK = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that the session names in ``spark.checkpoint.dir``.
@@ -33,6 +37,15 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def packed(short_rows: DataFrame, most_rows: int) -> DataFrame:
+    """``short_rows``, which has at most ``most_rows`` rows, in no more partitions than they fill.
+
+    Every step over a small table otherwise leaves files for each of the
+    session's shuffle partitions, most of them empty.
+    """
+    return short_rows.coalesce(max(1, math.ceil(most_rows / ROWS_PER_TASK)))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z, and no other letter, in lower case.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import materialized
+from hourglass.llm.common import materialized, packed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct()
     edges = materialized(both)
-    labels = edges.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
-    while edges.count() > 0:
+    rows = most = edges.count()
+    labels = packed(edges, most).select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
+    while rows:
+        edges = packed(edges, rows)
         nearest = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to"))
         onward = nearest.select(F.col("a").alias("to"), F.col("to").alias("further"))
-        mapped = materialized(nearest.join(onward, "to").select("a", F.col("further").alias("to")))
-        labels = materialized(labels.join(mapped.withColumnRenamed("a", "component"), "component", "left")
-                              .select("id", F.coalesce("to", "component").alias("component")))
+        mapped = materialized(packed(nearest.join(onward, "to").select("a", F.col("further").alias("to")), rows))
+        labels = materialized(packed(labels.join(mapped.withColumnRenamed("a", "component"), "component", "left")
+                                     .select("id", F.coalesce("to", "component").alias("component")), most))
         far = mapped.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
-        edges = materialized(edges.join(mapped, "a").join(far, "b").where("to <> to_b")
-                             .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct())
+        edges = materialized(packed(edges.join(mapped, "a").join(far, "b").where("to <> to_b")
+                                    .select(F.col("to").alias("a"), F.col("to_b").alias("b")).distinct(), rows))
+        rows = edges.count()
     return labels

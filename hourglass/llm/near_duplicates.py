@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import materialized, ship_with_tasks, to_every_task
+from hourglass.llm.common import materialized, packed, ship_with_tasks, to_every_task
 from hourglass.llm.components import connected_components
 from hourglass.sources.tables import read_table
 
@@ -184,13 +184,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = materialized(linkable.groupBy("set_key", "signature", "low_bytes").agg(F.min("doc_id").alias("doc_id")))
     alone = sets.select("*", *[F.col("doc_id").alias(c) for c in ("component", "hub")], F.lit(0).cast("long").alias("links"))
-    tried = materialized(best_pairs(alone))
-    links = materialized(confirmed_links(docs, tried))
+    tried = _stored_pairs(best_pairs(alone))
+    links = _stored_pairs(confirmed_links(docs, tried))
     # A document without a candidate by now has none at all, so the later rounds sort only the others.
     crowded = sets.join(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
     for choose in (best_pairs, all_pairs):
-        pairs = materialized(choose(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
-        links, tried = materialized(links.union(confirmed_links(docs, pairs))), tried.union(pairs)
+        pairs = _stored_pairs(choose(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
+        links, tried = links.union(_stored_pairs(confirmed_links(docs, pairs))), tried.union(pairs)
     classes = connected_components(links).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
@@ -200,6 +200,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _stored_pairs(pairs: DataFrame) -> DataFrame:
+    """``pairs``, written once and read in as few tasks as they need."""
+    stored = materialized(pairs)
+    return packed(stored, stored.count())
+
+
 def _with_classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """Add each document's class so far, and the class's document with the most links (``hub``, ``links``)."""
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
