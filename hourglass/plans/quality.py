@@ -9,6 +9,8 @@ one aggregation or one join on a unique key; none changes the entry rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,7 +139,7 @@ def export_profile(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_cells(lines: DataFrame) -> DataFrame:
+def quarantine_bad_cells(lines: DataFrame, id_cols: Sequence[str] = ID_COLS) -> DataFrame:
     """Every non-empty date, clock or duration cell that fails typing, with its raw text.
 
     One pass with no shuffle: each record yields an array of its failing cells,
@@ -155,8 +157,8 @@ def quarantine_bad_cells(lines: DataFrame) -> DataFrame:
 
     cells = [c for c in CHECKED_CELLS if c in lines.columns]
     bad = F.filter(F.array(*[failing(c) for c in cells]), lambda x: x.isNotNull())
-    return lines.select("export_id", "line_no", F.explode(bad).alias("_bad")).select(
-        "export_id", "line_no", F.col("_bad.column").alias("column"), F.col("_bad.raw").alias("raw"))
+    return lines.select(*id_cols, F.explode(bad).alias("_bad")).select(
+        *id_cols, F.col("_bad.column").alias("column"), F.col("_bad.raw").alias("raw"))
 
 
 # Jobs over stored tables -------------------------------------------------------

@@ -113,14 +113,19 @@ def split_records(texts: DataFrame, id_col: str, content_col: str = "content") -
     return texts.select(id_col, content_col).mapInPandas(split, schema)
 
 
-def records_to_entries(records: DataFrame, id_col: str) -> DataFrame:
-    """Type split records into entries, matching cells to columns by header name."""
+def cells_by_column(records: DataFrame, id_col: str) -> DataFrame:
+    """Untyped cells of split records in their columns, matched by header name; other cells are in the map ``extra``."""
     cells = F.map_from_arrays("names", "cells")
-    raw = records.select(
+    return records.select(
         id_col, "record_no",
         *[cells.getItem(h).alias(c) for h, c in HEADER_COLUMNS.items()],
         F.map_filter(cells, lambda k, v: ~k.isin(*HEADER_COLUMNS)).alias("extra"),
     )
+
+
+def records_to_entries(records: DataFrame, id_col: str) -> DataFrame:
+    """Type split records into entries."""
+    raw = cells_by_column(records, id_col)
     typed = type_entries(raw.select(id_col, "record_no", "extra", *RAW_CELLS), (id_col, "record_no", "extra"))
     return typed.select(id_col, "record_no", *ENTRY_FIELDS, "extra")
 
