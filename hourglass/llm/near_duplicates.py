@@ -1,4 +1,4 @@
-"""Near duplicates by an LSH forest of MinHash signatures.
+"""Near duplicates by an LSH forest of MinHash signatures and an exact join.
 
 Every document's word shingles give a MinHash signature.  The forest holds
 several orders of the documents, each sorted by another part of the signature,
@@ -6,6 +6,10 @@ so that in each order similar documents stand side by side.  The neighbours
 with the longest common prefix are the candidates: where few documents share
 a prefix it may be one value long, and in a crowded region it is as long as it
 takes.  Candidates are confirmed on their full shingle sets.
+
+The forest unites large groups cheaply but sees only neighbours.  A
+prefix-filtered join then finds every similar pair that it left in different
+classes: two sets that share enough also share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import materialized, packed, ship_with_tasks, to_every_task
+from hourglass.llm.common import hash_fraction, materialized, packed, ship_with_tasks, to_every_task
 from hourglass.llm.components import connected_components
 from hourglass.sources.tables import read_table
 
@@ -31,6 +35,10 @@ ORDERS, DEPTH = 12, 8
 NEIGHBOURS = 16
 #: Candidates whose signatures agree less are let go: over four standard errors below MIN_PERCENT.
 MIN_AGREEMENT = 0.55
+#: About so many documents tell which shingles are frequent; this changes the cost of the exact join, not its result.
+SAMPLE_DOCS = 5_000
+#: The forest's rounds go on while one adds more than this share of all links; the exact join settles the rest.
+MIN_GROWTH = 0.01
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -115,14 +123,6 @@ def _best_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield best[most >= 0]
 
 
-def _all_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All candidate pairs."""
-    for batch, found in _neighbours(batches):
-        ids = batch["doc_id"].to_numpy()
-        for i, j, _ in found:
-            yield pd.DataFrame({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
-
-
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keep = [shares_enough(shingle_set(x), shingle_set(y)) for x, y in zip(batch["text_a"], batch["text_b"])]
@@ -148,9 +148,49 @@ def best_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("p.id", "p.other").alias("a"), F.greatest("p.id", "p.other").alias("b")).distinct()
 
 
-def all_pairs(members: DataFrame) -> DataFrame:
-    """All candidates (a, b) of different classes."""
-    return forest(members).mapInPandas(_all_neighbours, "a long, b long").distinct()
+def frequent_shingles(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample have, in order, and how many."""
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"shingle": np.concatenate([shingle_set(t) for t in batch["text"]] or [[]]).astype(np.uint64).view(np.int64)})
+
+    sample = docs.where(hash_fraction(F.col("doc_id")) < SAMPLE_DOCS / max(n_docs, 1)).select("text")
+    found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 2").toPandas()
+    order = np.argsort(found["shingle"].to_numpy().view(np.uint64))
+    return found["shingle"].to_numpy().view(np.uint64)[order], found["count"].to_numpy()[order]
+
+
+def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many of the rarest shingles that any set similar enough has one of them among its own rarest."""
+    often = np.zeros(len(shingles), dtype=np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        often = np.where(frequent[at] == shingles, counts[at], 0)
+    shared = -(-MIN_PERCENT * len(shingles) // 100)
+    return shingles[np.argsort(often, kind="stable")[:len(shingles) - shared + 1]]
+
+
+def crossing_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``sets`` in different classes that share one of their rarest shingles and could be similar by size."""
+    frequent, counts = frequent_shingles(docs, sets.count())
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(t) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(x) for x in found],
+                                "rarest": [rarest(x, frequent, counts).view(np.int64) for x in found]})
+
+    held = materialized(docs.where("doc_id is not null").mapInPandas(first, "doc_id long, n long, rarest array<long>")
+                        .join(sets.select("doc_id", "component"), "doc_id"))
+    places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
+    mixed = materialized(places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle"))
+    places = materialized(places.join(to_every_task(mixed), "shingle"))
+    # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
+    largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    others = places.join(largest, "shingle").where("component <> largest") \
+        .select("shingle", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("n").alias("other_n"))
+    alike = (F.col("component") != F.col("other_component")) & (100 * F.least("n", "other_n") >= MIN_PERCENT * F.greatest("n", "other_n"))
+    return places.join(others, "shingle").where(alike).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -171,11 +211,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id are one document.
 
     Equal shingle sets are one class from the start, and the forest holds one
-    document of each.  Candidates that earlier links have brought into one
-    class needn't be confirmed, so confirming goes in three rounds.  The first
-    two try at most two candidates of every class: the closest one, and the
-    best-linked document of the classes next to it, the likely original of a
-    group of edited copies.  The third tries all that are left.
+    document of each.  Each round tries at most two candidates of every class:
+    the closest one, and the best-linked document of the classes next to it,
+    the likely original of a group of edited copies.  Such a group grows from
+    round to round, until a round adds hardly any link.  Then all pairs of different
+    classes that can still be similar are tried.
     """
     ship_with_tasks(__name__)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -186,12 +226,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone = sets.select("*", *[F.col("doc_id").alias(c) for c in ("component", "hub")], F.lit(0).cast("long").alias("links"))
     tried = _stored_pairs(best_pairs(alone))
     links = _stored_pairs(confirmed_links(docs, tried))
-    # A document without a candidate by now has none at all, so the later rounds sort only the others.
+    # A document without a neighbour by now never gets one, so the later rounds sort only the others.
     crowded = sets.join(tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    for choose in (best_pairs, all_pairs):
-        pairs = _stored_pairs(choose(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
-        links, tried = links.union(_stored_pairs(confirmed_links(docs, pairs))), tried.union(pairs)
-    classes = connected_components(links).withColumnRenamed("id", "first_id")
+    added = links
+    while added.count() > MIN_GROWTH * links.count():
+        pairs = _stored_pairs(best_pairs(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
+        added = _stored_pairs(confirmed_links(docs, pairs))
+        links, tried = links.union(added), tried.union(pairs)
+    pairs = _stored_pairs(crossing_pairs(docs, _with_classes(sets, links)).join(tried, ["a", "b"], "left_anti"))
+    classes = connected_components(links.union(confirmed_links(docs, pairs))).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
     return sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")) \

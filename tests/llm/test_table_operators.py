@@ -77,6 +77,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicates_beyond_the_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 0)
+    chance, base = random.Random(3), prose(1, 200).split()
+    texts = {0: " ".join(base), 1000: prose(2, 200)}
+    for copy in range(1, 300):  # like the original and less like each other
+        words = list(base)
+        for at in range(chance.randrange(20), 200, 40):
+            words[at] = f"new{copy}-{at}"
+        texts[copy] = " ".join(words)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts.items())).collect()}
+    assert found == {**dict.fromkeys(range(300), 0), 1000: 1000}
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(60))
     random.Random(1).shuffle(ids)
