@@ -24,6 +24,8 @@ from hourglass.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.5
 #: A document goes if benchmark passages cover more of its words than this.
 MAX_LEAKED_SHARE = 0.0
+#: Column with a stage's own key of every row.
+KEY = "_row_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,13 +37,19 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    keyed = _keyed(docs)
+    classes = near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)  # the smallest doc_id stays
+    kept = keyed.select("doc_id", KEY).join(classes, KEY).groupBy("component_id").agg(F.min(order)[KEY].alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents without benchmark passages."""
-    found = contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where(F.col("n_hit") > MAX_LEAKED_SHARE * F.col("n_words")))
+    keyed = _keyed(docs)
+    found = contamination(_by_key(keyed), read_table(spark, tables_dir, "benchmark"))
+    leaked = found.where(F.col("n_hit") > MAX_LEAKED_SHARE * F.col("n_words")).select(F.col("doc_id").alias(KEY))
+    return keyed.join(leaked, KEY, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,9 +71,16 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key for every row, since a doc_id may be null or repeated; stored, so that every read sees the same keys."""
+    spark = docs.sparkSession
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path := f"{shared_folder(spark)}/keyed-{uuid.uuid4()}")
+    return spark.read.parquet(path)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts with their row's key as doc_id."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:

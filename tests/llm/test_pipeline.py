@@ -19,6 +19,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.shard for r in found} <= set(range(16))
 
 
+def test_rows_are_dropped_one_by_one_whatever_their_doc_id(spark, tmp_path):
+    passage = prose(1, 12)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    leaks = table([(None, "a " + passage), (None, "clean"), (7, passage), (7, "clean too")])
+    assert sorted(r.text for r in corpus_pipeline.without_benchmark(spark, leaks, str(tmp_path)).collect()) == ["clean", "clean too"]
+    copies = table([(None, prose(2, 50)), (None, prose(2, 50)), (5, prose(3, 50)), (5, prose(3, 50)), (5, prose(4, 50)), (9, prose(5, 50)), (8, prose(5, 50))])
+    found = corpus_pipeline.one_of_near_duplicates(spark, copies, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(None, prose(2, 50)), (5, prose(3, 50)), (5, prose(4, 50)), (8, prose(5, 50))} and len(found) == 4
+
+
 def test_stages_on_empty_documents(spark, tmp_path):
     spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
