@@ -2,7 +2,8 @@
 
 Every paragraph gives points for its length and its commas to the elements
 around it, less the more of it is links.  The element with the most points
-holds the article; it is kept with those of its siblings that read like text.
+holds the article; it is kept with those of its siblings that read like text,
+and with the headings, paragraphs and lists beside it and the elements around it.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ UNWANTED_WORDS = re.compile(
 #: What an element's start ends first, up to the nearest element of the second group.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
-#: A sibling of the best element stays with this share of its points, or as a text of so many characters with few links.
+#: Elements that hold text of their own, however short.
+TEXTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 ul ol dl table figure".split())
+#: A sibling of the best element stays with this share of its points.  So does a text with few links; beside an
+#: <article> or <main>, which marks the whole text itself, only a paragraph or title of so many characters does.
 SIBLING_SHARE, SIBLING_CHARS, FEW_LINKS = 0.2, 80, 0.25
 
 
@@ -123,14 +127,22 @@ def main_text(html: str | None) -> str:
     around = best
     while around and page.tags[around] not in ("article", "main"):
         around = page.parents[around]
-    best = around or best
-
-    kept = [False] * n
-    for i in range(n):
-        sibling = i and best and page.parents[i] == page.parents[best] and chars[i] and (
-            worth[i] >= SIBLING_SHARE * worth[best] or page.tags[i] in ("p", "h1") and chars[i] >= SIBLING_CHARS and density[i] < FEW_LINKS)
-        kept[i] = i == best or bool(sibling) or bool(i) and kept[page.parents[i]]
-    return "\n\n".join(text for at, text, _ in blocks if kept[at])
+    best, marked = around or best, around > 0
+
+    outer, at = set(), best
+    while at:
+        at = page.parents[at]
+        outer.add(at)
+    kept = [best == 0] + [False] * (n - 1)
+    for i in range(1, n):
+        beside = best and page.parents[i] == page.parents[best] and chars[i]
+        if marked:
+            text = beside and page.tags[i] in ("p", "h1") and chars[i] >= SIBLING_CHARS
+        else:
+            text = page.parents[i] in outer and page.tags[i] in TEXTS and i not in outer
+        kept[i] = i == best or bool(beside and worth[i] >= SIBLING_SHARE * worth[best]) or bool(text and density[i] < FEW_LINKS) or kept[page.parents[i]]
+    bare = lambda at, text, links: not marked and at in outer and links < FEW_LINKS * len(text)
+    return "\n\n".join(text for at, text, links in blocks if kept[at] or bare(at, text, links))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

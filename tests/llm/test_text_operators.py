@@ -136,5 +136,17 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert len(rows) == 4 and sorted(r.n_chars for r in rows)[-1] == len(main_text.main_text(html)) and all(r.text is not None for r in rows)
 
 
+def test_short_texts_beside_the_best_element_stay():
+    long = [f"Paragraph {i}, with commas, " + "and many more words " * 10 + "end." for i in range(5)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    html = f"""<body><h1>Title</h1><div>Bare lead.<h2>Part</h2><p>Short lead.</p><div>{body}</div><h2>End</h2><p><a href=x>More posts</a></p>
+      <ul><li>one</ul></div><div class=sidebar><p>Ad</p></div></body>"""
+    assert main_text.main_text(html).split("\n\n") == ["Title", "Bare lead.", "Part", "Short lead.", *long, "End", "one"]
+
+
 def test_deeply_nested_page():
     assert main_text.main_text("<div>" * 30_000 + "text") == "text"
+
+
+def test_page_without_elements_around_its_text():
+    assert main_text.main_text("<h1>Title</h1><p>One, two.</p>three") == "Title\n\nOne, two.\n\nthree"
