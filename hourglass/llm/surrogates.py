@@ -3,9 +3,11 @@
 Detected entities are replaced by others of their kind.  A keyed permutation
 of digits and letters changes numbers and addresses and keeps their format, so
 the same entity gets the same surrogate everywhere and two different ones never
-share one.  A person gets a given name of the same gender and script and a
-surname built from a keyed hash; the few surnames that clash are found in the
-whole corpus and told apart.
+share one.  A person gets given names of the same gender and script and a
+surname built from a keyed hash, each from its own part of the name, so that
+"Mr John Miller" and "Mr Miller" stay one person.  Parts that clash are found
+in the whole corpus and told apart.  A name is found behind a title; then its
+parts are replaced wherever the same text has them.
 """
 
 from __future__ import annotations
@@ -31,13 +33,15 @@ PATTERNS = {
     "id_number": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
     "phone": re.compile(r"(?<![\w(+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{1,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
                         r"|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\d)"),
-    "person": re.compile(r"(?<!\w)(Mr|Mister|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|г-н|г-жа|господин|госпожа)\.? "
+    "person": re.compile(r"(?<!\w)(Mr|Mister|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Dra?|Doctor|Prof|Professor|г-н|г-жа|господин|госпожа)\.? "
+                         r"(?:(?:Dr|Prof)\.? ){0,2}"
                          r"([^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿа-я][^\W\d_]+){0,2})(?!\w)"),
 }
 #: Titles before a person's name; a text without them isn't searched for persons.
-TITLES = ("Mr", "Mister", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle", "Señor", "Sr", "г-", "господин", "госпожа")
-FEMALE_TITLES = frozenset("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra г-жа госпожа".split())
+TITLES = ("Mr", "Mister", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Mlle", "Señor", "Sr", "Dr", "Doctor", "Prof", "г-", "господин", "госпожа")
+FEMALE_TITLES = frozenset("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Dra г-жа госпожа".split())
 DIGIT = re.compile("[0-9]")
+WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
 #: Given names by script and gender.
 GIVEN = {
     ("latin", "female"): "Anna Maria Laura Sofia Julia Emma Clara Elena Nina Eva Lena Marta Alice Irene Paula Diana".split(),
@@ -79,25 +83,42 @@ def same_format(text: str, key: bytes) -> str:
     return "".join(out)
 
 
-def person_surrogate(title: str, name: str, key: bytes, clash: int = 0) -> str:
-    """Another person's name with as many words, of the title's gender and the name's script.
+def name_parts(name: str) -> tuple[list[str], str]:
+    """Given names and surname: the last word is the surname."""
+    *given, surname = name.split(" ")
+    return given, surname
 
-    A longer name is taken for given names and a surname.  ``clash`` adds
-    syllables, which no surrogate without a clash has.
-    """
-    script = "cyrillic" if re.search("[а-яё]", name, re.I) else "latin"
-    gender = "female" if title in FEMALE_TITLES else "male"
-    number = _random(key, "person", name.casefold())
-    consonants, vowels = SOUNDS[script]
+
+def script_of(name: str) -> str:
+    return "cyrillic" if re.search("[а-яё]", name, re.I) else "latin"
+
+
+def given_surrogate(title: str, name: str, key: bytes, clash: int = 0) -> str:
+    """Another given name of the title's gender; ``clash`` joins more names to it, which no surrogate without a clash has."""
+    names = GIVEN[script_of(name), "female" if title in FEMALE_TITLES else "male"]
+    found = [names[_random(key, "given", name.casefold()) % 16]]
+    while clash:
+        found, clash = [*found, names[clash % 16]], clash // 16
+    return "-".join(found)
+
+
+def surname_surrogate(name: str, key: bytes, clash: int = 0) -> str:
+    """Another surname; ``clash`` adds syllables, which no surrogate without a clash has."""
+    number = _random(key, "surname", name.casefold())
+    consonants, vowels = SOUNDS[script_of(name)]
     surname = ""
     for _ in range(SYLLABLES):
         surname += consonants[number % 16] + vowels[number // 16 % 4]
         number //= 64
     while clash:
         surname, clash = surname + consonants[clash % 16] + vowels[0], clash // 16
-    given = GIVEN[script, gender]
-    words = re.split("[ -]", name)
-    return " ".join([given[(number >> 4 * i) % 16] for i in range(len(words) - 1)] + [surname.capitalize()])
+    return surname.capitalize()
+
+
+def person_surrogate(title: str, name: str, key: bytes, clash: int = 0, given_clashes: dict[str, int] | None = None) -> str:
+    """Another person's name with as many words, of the title's gender and the name's script."""
+    given, surname = name_parts(name)
+    return " ".join([given_surrogate(title, x, key, (given_clashes or {}).get(x.casefold(), 0)) for x in given] + [surname_surrogate(surname, key, clash)])
 
 
 def surrogate(kind: str, text: str, key: bytes) -> str:
@@ -122,25 +143,49 @@ def names_somebody(text: str) -> bool:
     return any(title in text for title in TITLES)
 
 
-def find_entities(text: str) -> list[tuple[int, int, str, re.Match]]:
-    """Entities in text order without overlaps: start, end, kind and match."""
+def other_mentions(text: str, named: list[re.Match]) -> Iterator[tuple[int, int, str, str]]:
+    """Where ``text`` has parts of the names found behind titles: start, end, role and the title that tells the gender."""
+    roles: dict[str, tuple[str, str]] = {}
+    for role in ("surname", "given"):
+        for m in named:
+            given, surname = name_parts(m[2])
+            for part in given if role == "given" else [surname]:
+                roles.setdefault(part, (role, m[1]))
+    if roles:
+        # Whole words are looked up, so a text with many names takes no longer.
+        for m in WORD.finditer(text):
+            if m[0] in roles:
+                yield (*m.span(), *roles[m[0]])
+
+
+def find_entities(text: str) -> list[tuple[int, int, str, str, str]]:
+    """Entities in text order without overlaps: start, end, kind, role of a person's name (full, given or surname) and title."""
     found, left = [], text
     digits = DIGIT.search(text) is not None
     for kind, pattern in PATTERNS.items():
         if "@" in text if kind == "email" else names_somebody(text) if kind == "person" else digits:
-            new = [(*m.span(2 if kind == "person" else 0), kind, m) for m in pattern.finditer(left)]
-            for start, end, _, _ in new:  # later kinds don't see it
+            matches = list(pattern.finditer(left))
+            person = kind == "person"
+            new = [(*m.span(2 if person else 0), kind, "full" if person else "", m[1] if person else "") for m in matches]
+            for start, end, *_ in new:  # later kinds don't see it
                 left = left[:start] + "\0" * (end - start) + left[end:]
             found += new
+            if person:
+                found += [(start, end, kind, role, title) for start, end, role, title in other_mentions(left, matches)]
     return sorted(found, key=lambda entity: entity[0])
 
 
-def pseudonymized(text: str, key: bytes, clashes: dict[str, int]) -> tuple[str, list[tuple[str, int, int]]]:
+def pseudonymized(text: str, key: bytes, clashes: dict[str, dict[str, int]]) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with surrogates, and each one's kind, start and end in it."""
     out, spans, at, length = [], [], 0, 0
-    for start, end, kind, match in find_entities(text):
+    for start, end, kind, role, title in find_entities(text):
         old = text[start:end]
-        new = person_surrogate(match[1], old, key, clashes.get(old.casefold(), 0)) if kind == "person" else surrogate(kind, old, key)
+        if role == "given":
+            new = given_surrogate(title, old, key, clashes["given"].get(old.casefold(), 0))
+        elif role:
+            new = person_surrogate(title, old, key, clashes["surname"].get(name_parts(old)[1].casefold(), 0), clashes["given"])
+        else:
+            new = surrogate(kind, old, key)
         length += start - at
         out += [text[at:start], new]
         spans.append((kind, length, length + len(new)))
@@ -148,19 +193,28 @@ def pseudonymized(text: str, key: bytes, clashes: dict[str, int]) -> tuple[str,
     return "".join([*out, text[at:]]), spans
 
 
-def name_clashes(docs: DataFrame, key: bytes) -> dict[str, int]:
-    """Names whose surrogate surname another name of the corpus has, too, with a number that tells them apart.
+def name_clashes(docs: DataFrame, key: bytes) -> dict[str, dict[str, int]]:
+    """Given names and surnames whose surrogate another one of the corpus has, too, with a number that tells them apart.
 
-    Of n distinct names, about n * n / 2**31 are expected.
+    Of n distinct surnames, about n * n / 2**31 are expected, and of the given names all but a few.
     """
     def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {m[2].casefold() for text in batch["text"] if text and names_somebody(text) for m in PATTERNS["person"].finditer(text)}
-            yield pd.DataFrame([(name, person_surrogate("", name, key).rpartition(" ")[2]) for name in found], columns=["name", "surname"])
-
-    people = docs.select("text").mapInPandas(names, "name string, surname string").distinct()
-    groups = people.groupBy("surname").agg(F.sort_array(F.collect_set("name")).alias("names")).where("size(names) > 1")
-    return {r.name: r.pos for r in groups.select(F.posexplode("names").alias("pos", "name")).where("pos > 0").collect()}
+            found = set()
+            for text in batch["text"]:
+                if text and names_somebody(text):
+                    for m in PATTERNS["person"].finditer(text):
+                        given, surname = name_parts(m[2])
+                        found |= {("surname", surname.casefold()), *(("given", x.casefold()) for x in given)}
+            yield pd.DataFrame([(role, x, given_surrogate("", x, key) if role == "given" else surname_surrogate(x, key)) for role, x in found],
+                               columns=["role", "name", "new"])
+
+    people = docs.select("text").mapInPandas(names, "role string, name string, new string").distinct()
+    groups = people.groupBy("role", "new").agg(F.sort_array(F.collect_set("name")).alias("names")).where("size(names) > 1")
+    clashes: dict[str, dict[str, int]] = {"given": {}, "surname": {}}
+    for r in groups.select("role", F.posexplode("names").alias("pos", "name")).where("pos > 0").collect():
+        clashes[r.role][r.name] = r.pos
+    return clashes
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:

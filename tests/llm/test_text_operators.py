@@ -115,6 +115,18 @@ def test_surrogates_keep_format_distinctness_and_coreference(spark):
     assert (found[3].text, found[3].n_replaced, found[4].text) == (None, 0, "")
 
 
+def test_all_mentions_of_a_person_stay_one_person(spark):
+    # Names made up for the test.
+    text = "Mr John Miller came. Mr Miller sat. John Miller spoke to Dr. Weber, and Weber left Miller. Mr James Miller stayed."
+    docs = spark.createDataFrame([(1, text, None, None, None)], DOCS)
+    new = surrogates.pseudonymize(docs, b"key").first().text
+    assert not any(name in new for name in ("John", "Miller", "Weber", "James"))
+    words = new.replace(".", "").replace(",", "").split()
+    john, miller, weber, james = words[1], words[2], words[12], words[18]
+    assert words == f"Mr {john} {miller} came Mr {miller} sat {john} {miller} spoke to Dr {weber} and {weber} left {miller} Mr {james} {miller} stayed".split()
+    assert len({john, miller, weber, james}) == 4
+
+
 def test_permutation_is_one_to_one():
     assert len({tuple(surrogates.permuted([a, b, c], [10, 26, 10], b"k")) for a in range(10) for b in range(26) for c in range(10)}) == 2600
 
