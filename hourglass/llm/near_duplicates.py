@@ -36,7 +36,7 @@ NEIGHBOURS = 16
 #: Candidates whose signatures agree less are let go: over four standard errors below MIN_PERCENT.
 MIN_AGREEMENT = 0.55
 #: About so many documents tell which shingles are frequent; this changes the cost of the exact join, not its result.
-SAMPLE_DOCS = 5_000
+SAMPLE_DOCS = 10_000
 #: The forest's rounds go on while one adds more than this share of all links; the exact join settles the rest.
 MIN_GROWTH = 0.01
 
@@ -155,7 +155,7 @@ def frequent_shingles(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndar
             yield pd.DataFrame({"shingle": np.concatenate([shingle_set(t) for t in batch["text"]] or [[]]).astype(np.uint64).view(np.int64)})
 
     sample = docs.where(hash_fraction(F.col("doc_id")) < SAMPLE_DOCS / max(n_docs, 1)).select("text")
-    found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 2").toPandas()
+    found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 1").toPandas()
     order = np.argsort(found["shingle"].to_numpy().view(np.uint64))
     return found["shingle"].to_numpy().view(np.uint64)[order], found["count"].to_numpy()[order]
 
