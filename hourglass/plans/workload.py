@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.periods import month_start
+from hourglass.operators.scans import running
 from hourglass.operators.totals import total_of
 from hourglass.plans.params import AUDIT_END, AUDIT_START
 from hourglass.sources.exports import load_entries
@@ -104,10 +105,9 @@ def double_booked_entries(entries: DataFrame) -> DataFrame:
     e = entries.where("member is not null and start_ts is not null and duration_s is not null") \
         .select("export_id", "line_no", "member", "start_ts", "duration_s",
                 F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("start_ts")).alias("begin"))
-    earlier = Window.partitionBy("member").orderBy("start_ts", "export_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
-    busy_until = F.max(F.col("begin") + F.col("duration_s")).over(earlier)
-    shared = F.least(busy_until, F.col("begin") + F.col("duration_s")) - F.col("begin")
-    return e.withColumn("overlap_s", F.when(busy_until.isNotNull(), shared)).where("overlap_s > 0").drop("begin")
+    e = running(e, ["member"], ["start_ts", "export_id", "line_no"], maxima={"busy_until": F.col("begin") + F.col("duration_s")})
+    shared = F.least("busy_until", F.col("begin") + F.col("duration_s")) - F.col("begin")
+    return e.withColumn("overlap_s", F.when(F.col("busy_until").isNotNull(), shared)).where("overlap_s > 0").drop("begin", "busy_until")
 
 
 def billable_effort_by_client_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
