@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import csv
 import io
-import re
 import sys
 from collections.abc import Iterator
 
@@ -22,14 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from hourglass.sources.csv_files import BOM, LONE_RETURN, RECORDS_PER_OUTPUT_BATCH, split_files
 from hourglass.sources.exports import ENTRY_FIELDS, RAW_CELLS, type_entries
 from hourglass.sources.tables import EXPORT_TEXTS, read_table
 
-BOM = "\ufeff"
-LONE_RETURN = re.compile(r"\r(?!\n)")
-# Records per Arrow batch handed back to Spark, which bounds a task's Python memory.
-RECORDS_PER_OUTPUT_BATCH = 5000
-
 # Header names of a time-tracker CSV export and the raw cell column each fills.
 HEADER_COLUMNS = {
     "User": "member",
@@ -136,15 +131,13 @@ def ingest_texts(texts: DataFrame, id_col: str = "text_id", content_col: str = "
 
 
 def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read exported CSV files (one or many, any header layout) as typed entries.
+    """Read exported CSV files (one or many, any header layout and size) as typed entries.
 
-    Each file is read whole and parsed like an uploaded text, so several files
-    whose columns come in different orders are matched by name, never by
-    position.  ``file_path`` and ``record_no`` give file order.
+    Several files whose columns come in different orders are matched by name,
+    never by position.  ``file_path`` and ``record_no`` give file order.  One
+    large file is read by many tasks.
     """
-    texts = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
-    return ingest_texts(texts, "file_path")
+    return records_to_entries(split_files(spark, paths), "file_path")
 
 
 def ingest_export_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,3 +131,12 @@ def test_current_upload_matches_check_sql(spark, sf001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(uploads.current_upload_entries_job(spark, sf001), sf001, uploads.CURRENT_UPLOAD_ENTRIES_SQL)
+
+
+def test_header_lines_of_any_length(spark):
+    many = ",".join(f'"name, {i}"' for i in range(100_000))
+    lines = [(1, many + "\r\nx"), (2, 'a,"b ""c"", d",e'), (3, ""), (4, "a,\"b\r"), (5, "\ufeff\"a\",b\nc,d")]
+    rows = spark.createDataFrame(lines, "id int, content string")
+    found = {r.id: r.n for r in rows.select("id", headers.header_line_names(rows.content).alias("n")).collect()}
+    assert found[1] == [f"name, {i}" for i in range(100_000)]
+    assert (found[2], found[3], found[4], found[5]) == (["a", 'b "c", d', "e"], [""], ["a", '"b'], ["\ufeffa", "b"])
