@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.common import materialized, ship_with_tasks
-from hourglass.operators.scans import PLACE, in_order, join_on_same
+from hourglass.operators.joins import join_null_safe
+from hourglass.operators.scans import PLACE, in_order
 
 #: Stack tops: nothing yet, a system turn, an open exchange, a finished exchange.
 TOPS = ("", "s", "u", "a")
@@ -220,7 +221,7 @@ def repair_conversations(conversations: DataFrame) -> tuple[DataFrame, DataFrame
     counted = faults.groupBy("conv_id").agg(gaps.alias("gaps"), count("blank"), count("duplicate"), count("truncated"))
     conv_id = F.when(F.col("key") != "null", F.substring("key", 2, 1 << 30)).cast(conversations.schema["conv_id"].dataType)
     costs = edits.where("cost is not null").select(conv_id.alias("conv_id"), "illegal", "cost", "audit")
-    return join_on_same(counted, costs, ["conv_id"]), repaired_turns(ordered, edits)
+    return join_null_safe(counted, costs, ["conv_id"]), repaired_turns(ordered, edits)
 
 
 def repaired_turns(ordered: DataFrame, edits: DataFrame) -> DataFrame:
