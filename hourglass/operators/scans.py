@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.operators.joins import join_null_safe
 from hourglass.session import shared_folder
 
 #: Columns that ``in_order`` adds.
@@ -32,15 +33,6 @@ def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return ranged.withColumns({RANGE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}).checkpoint(eager=True)
 
 
-def join_on_same(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal ``columns``, nulls equal to nulls, and keep the left side's."""
-    right = right.withColumnsRenamed({c: f"_other_{c}" for c in columns})
-    condition = F.lit(True)
-    for c in columns:
-        condition = condition & F.col(c).eqNullSafe(F.col(f"_other_{c}"))
-    return left.join(right, condition, how).drop(*[f"_other_{c}" for c in columns])
-
-
 def running(
     df: DataFrame, keys: Sequence[str], order: Sequence[str],
     sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None,
@@ -65,7 +57,7 @@ def running(
 
     above = Window.partitionBy(RANGE, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
     within = stored.withColumns({f"_in_{n}": combine[n](f"_of_{n}").over(above) for n in values})
-    joined = join_on_same(within, carried, [RANGE, *keys], "left")
+    joined = join_null_safe(within, carried, [RANGE, *keys], "left")
 
     def total(name: str) -> Column:
         if name in (sums or {}):

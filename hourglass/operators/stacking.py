@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.scans import join_on_same, running
+from hourglass.operators.joins import join_null_safe
+from hourglass.operators.scans import running
 
 
 def stack_segments(df: DataFrame, bar_cols: Sequence[str], order_cols: Sequence[str], value: str) -> DataFrame:
@@ -22,7 +23,7 @@ def stack_segments(df: DataFrame, bar_cols: Sequence[str], order_cols: Sequence[
     stacked = running(df, bar_cols, order_cols, sums={"_below": F.col(value), "_unknown": unknown})
     totals = stacked.groupBy(*bar_cols).agg(F.when(F.count(F.lit(1)) == F.count(value), F.sum(value)).alias("bar_total"))
     known = (F.col("_unknown") == 0) & F.col(value).isNotNull()
-    return join_on_same(stacked, totals, bar_cols).select(
+    return join_null_safe(stacked, totals, bar_cols).select(
         *df.columns,
         F.when(known, F.col("_below")).alias("lower"),
         F.when(known, F.col("_below") + F.col(value)).alias("upper"),

@@ -9,10 +9,10 @@ sets a watermark, so records with old start dates are never dropped.
 * ``start_monthly_hours`` keeps a stateful (month, client) aggregate and
   writes each micro-batch's changed rows; ``read_monthly_hours`` takes the
   latest row per key.
-* ``start_timeline`` stores arriving phased entries and recomputes the
-  segments of every (client, project) that received records, over that
-  group's whole stored history, so a late record that splits or joins runs
-  is handled; ``read_timeline`` takes each group's latest segments.
+* ``start_timeline`` keeps the phase runs of every project month by month.  A
+  batch recomputes only the months of the projects that it has records of, so
+  a late record can split or join runs without a look at the rest of the
+  history; ``read_timeline`` joins the runs that go on from month to month.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourglass.operators.filters import DateLike, filter_date_range
-from hourglass.operators.joins import null_safe_key
+from hourglass.operators.joins import join_null_safe
 from hourglass.operators.periods import month_start
+from hourglass.operators.runs import number_runs, run_segments
 from hourglass.plans.params import AUDIT_END, AUDIT_START
-from hourglass.plans.timeline import GROUP, finish_timeline, timeline_segments
-from hourglass.functions.phases import phase_of, phase_rank
+from hourglass.plans.timeline import GROUP, finish_timeline
+from hourglass.functions.phases import phase_of
 from hourglass.streaming.sources import typed_export_stream
 
 BATCH = "batch_id"
@@ -91,37 +92,49 @@ def start_timeline(
     end: DateLike = AUDIT_END,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain phase-timeline segments of [start, end] as files arrive.
+    """Maintain the phase runs of [start, end] as files arrive.
 
-    ``state_dir`` holds two tables: ``entries`` (every phased entry, by batch)
-    and ``segments`` (the recomputed segments of the groups each batch touched).
+    ``state_dir`` holds two tables: ``entries`` (the phased entries by batch and
+    month) and ``runs`` (the runs of every project's month that a batch
+    touched).
     """
     entries_dir = f"{state_dir}/entries"
-    segments_dir = f"{state_dir}/segments"
-    keys = [f"_k_{c}" for c in GROUP]
     typed = filter_date_range(typed_export_stream(spark, source_dir), start, end)
     phased = typed.withColumn("phase", phase_of("tags")).where(F.col("phase").isNotNull()).select(
-        "export_id", "line_no", *GROUP, "start_date", "phase", "duration_s",
-        *[null_safe_key(c).alias(k) for c, k in zip(GROUP, keys)])
+        "export_id", "line_no", *GROUP, "start_date", "phase", month_start().alias("month"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, entries_dir, batch_id)
-        touched = batch.select(*keys).distinct()
-        history = (batch.sparkSession.read.parquet(entries_dir)
-                   .where(F.col(BATCH) <= batch_id).drop(BATCH)
-                   .join(touched, keys, "left_semi"))
-        seg = timeline_segments(history.withColumn("phase_rank", phase_rank("phase")))
-        seg = seg.select("*", *[null_safe_key(c).alias(k) for c, k in zip(GROUP, keys)])
-        _write_batch(seg, segments_dir, batch_id)
+        if batch.isEmpty():
+            return
+        batch.write.mode("overwrite").partitionBy("month").parquet(f"{entries_dir}/{BATCH}={batch_id}")
+        stored = batch.sparkSession.read.schema(f"{_ddl(batch)}, {BATCH} long").parquet(entries_dir)
+        touched = stored.where(F.col(BATCH) == batch_id).select(*GROUP, "month").distinct()
+        # At most one value per calendar month; as plain values they keep the other months' files closed.
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        history = stored.where((F.col(BATCH) <= batch_id) & F.col("month").isin(months)).drop(BATCH)
+        project_month = [*GROUP, "month"]
+        runs = run_segments(number_runs(join_null_safe(history, touched, project_month, "left_semi"), project_month), project_month)
+        _write_batch(runs.select(*project_month, "run_no", "phase", "start_dt", "last_dt"), f"{state_dir}/runs", batch_id)
 
     writer = (phased.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 
 
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+
+
+def join_monthly_runs(runs: DataFrame) -> DataFrame:
+    """Timeline segments from each month's runs: a run goes on if the project's next month with entries begins in its phase."""
+    numbered = number_runs(runs.withColumn("file", F.lit(0)).withColumnRenamed("run_no", "part"), GROUP, day="month", file="file", line="part")
+    segments = numbered.groupBy(*GROUP, "run_no").agg(
+        F.min("phase").alias("phase"), F.min("start_dt").alias("start_dt"), F.max("last_dt").alias("last_dt"))
+    return join_null_safe(segments, runs.groupBy(*GROUP).agg(F.min("start_dt").alias("overall_start")), GROUP)
+
+
 def read_timeline(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current phase timeline: each group's segments from the last batch that touched it."""
-    seg = spark.read.parquet(f"{state_dir}/segments")
-    keys = [f"_k_{c}" for c in GROUP]
-    last = seg.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    current = seg.join(last, [*keys, BATCH]).drop(*keys, BATCH)
-    return finish_timeline(current)
+    """The current phase timeline, from the latest runs of every project's month."""
+    runs = spark.read.parquet(f"{state_dir}/runs")
+    month = [*GROUP, "month"]
+    latest = join_null_safe(runs, runs.groupBy(*month).agg(F.max(BATCH).alias("latest")), month)
+    return finish_timeline(join_monthly_runs(latest.where(F.col(BATCH) == F.col("latest")).drop(BATCH, "latest")))
