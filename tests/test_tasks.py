@@ -49,6 +49,6 @@ def test_shares_count_all_wordings(entries):
 
 def test_long_texts_and_no_entries(spark, entries):
     long_text = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(3000))
-    rows = spark.createDataFrame([(long_text, 1), (long_text + " again", 1), ("x", None)], "description string, duration_s long")
+    rows = spark.createDataFrame([(long_text, 1), (long_text + " v7", 1), ("x", None)], "description string, duration_s long")
     assert len({r.task for r in tasks.similar_tasks(rows).collect()}) == 2
     assert tasks.similar_tasks(entries.limit(0)).count() == 0
