@@ -35,6 +35,9 @@ ORDERS, DEPTH = 12, 8
 NEIGHBOURS = 16
 #: Candidates whose signatures agree less are let go: over four standard errors below MIN_PERCENT.
 MIN_AGREEMENT = 0.55
+#: The exact join leaves out pairs whose signatures agree less.  A pair that is similar enough does so with a chance below
+#: 1 in 10^11, so this costs no link, like the chance that two shingles share a hash.
+POSSIBLE_AGREEMENT = 0.4
 #: About so many documents tell which shingles are frequent; this changes the cost of the exact join, not its result.
 SAMPLE_DOCS = 10_000
 #: The forest's rounds go on while one adds more than this share of all links; the exact join settles the rest.
@@ -181,7 +184,7 @@ def crossing_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
                                 "rarest": [rarest(x, frequent, counts).view(np.int64) for x in found]})
 
     held = materialized(docs.where("doc_id is not null").mapInPandas(first, "doc_id long, n long, rarest array<long>")
-                        .join(sets.select("doc_id", "component"), "doc_id"))
+                        .join(to_every_task(sets.select("doc_id", "component")), "doc_id"))
     places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
     mixed = materialized(places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle"))
     places = materialized(places.join(to_every_task(mixed), "shingle"))
@@ -193,6 +196,18 @@ def crossing_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return places.join(others, "shingle").where(alike).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(len(batch), ORDERS * DEPTH) for c in ("low_a", "low_b"))
+        yield batch.loc[(a == b).mean(axis=1) >= POSSIBLE_AGREEMENT, ["a", "b"]]
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that their signatures don't rule out, before any text is moved; most others share a passage only."""
+    side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("low_bytes").alias(f"low_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "low_a", "low_b").mapInPandas(_possible, "a long, b long")
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     few = to_every_task(pairs)
@@ -234,6 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         added = _stored_pairs(confirmed_links(docs, pairs))
         links, tried = links.union(added), tried.union(pairs)
     pairs = _stored_pairs(crossing_pairs(docs, _with_classes(sets, links)).join(tried, ["a", "b"], "left_anti"))
+    pairs = _stored_pairs(possible_pairs(pairs, sets))
     classes = connected_components(links.union(confirmed_links(docs, pairs))).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
