@@ -38,6 +38,8 @@ MIN_AGREEMENT = 0.55
 #: The exact join leaves out pairs whose signatures agree less.  A pair that is similar enough does so with a chance below
 #: 1 in 10^11, so this costs no link, like the chance that two shingles share a hash.
 POSSIBLE_AGREEMENT = 0.4
+#: Shingle sets that a task keeps while it confirms pairs.
+REMEMBERED_SETS = 2_000
 #: About so many documents tell which shingles are frequent; this changes the cost of the exact join, not its result.
 SAMPLE_DOCS = 10_000
 #: The forest's rounds go on while one adds more than this share of all links; the exact join settles the rest.
@@ -127,8 +129,18 @@ def _best_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known: dict[int, np.ndarray] = {}
+
+    def shingles(doc_id: int, text: str) -> np.ndarray:
+        """The document's set, which its next pairs need again."""
+        if doc_id not in known:
+            if len(known) >= REMEMBERED_SETS:
+                known.clear()
+            known[doc_id] = shingle_set(text)
+        return known[doc_id]
+
     for batch in batches:
-        keep = [shares_enough(shingle_set(x), shingle_set(y)) for x, y in zip(batch["text_a"], batch["text_b"])]
+        keep = [shares_enough(shingles(a, x), shingles(b, y)) for a, b, x, y in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"])]
         yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
 
 
