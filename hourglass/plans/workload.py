@@ -11,6 +11,7 @@ from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.periods import month_start
 from hourglass.operators.scans import running
 from hourglass.operators.totals import total_of
+from hourglass.plans.check_sql import with_entries
 from hourglass.plans.params import AUDIT_END, AUDIT_START
 from hourglass.sources.exports import load_entries
 
@@ -110,6 +111,19 @@ def double_booked_entries(entries: DataFrame) -> DataFrame:
     return e.withColumn("overlap_s", F.when(F.col("busy_until").isNotNull(), shared)).where("overlap_s > 0").drop("begin", "busy_until")
 
 
+def untracked_time_by_day(entries: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
+    """Each member's days: first start, last end, and the time between them that entries cover or leave open."""
+    e = filter_date_range(entries, start, end).where("member is not null and start_ts is not null and duration_s > 0") \
+        .select("member", "start_date", "start_ts", "export_id", "line_no",
+                (F.col("start_ts") + F.make_dt_interval(secs=F.col("duration_s"))).alias("end_ts"))
+    e = running(e, ["member", "start_date"], ["start_ts", "export_id", "line_no"], maxima={"busy_until": F.col("end_ts")})
+    gap = F.greatest(F.lit(0), F.coalesce(F.timestamp_diff("SECOND", F.col("busy_until"), F.col("start_ts")), F.lit(0)))
+    days = e.groupBy("member", "start_date").agg(F.min("start_ts").alias("first_start"), F.max("end_ts").alias("last_end"),
+                                                 F.sum(gap).alias("untracked_s"), F.max(gap).alias("longest_gap_s"))
+    whole = F.timestamp_diff("SECOND", F.col("first_start"), F.col("last_end"))
+    return days.select("member", "start_date", "first_start", "last_end", (whole - F.col("untracked_s")).alias("tracked_s"), "untracked_s", "longest_gap_s")
+
+
 def billable_effort_by_client_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
     """Billable effort of the audit range."""
     return billable_effort_by_client(load_entries(spark, tables_dir), start, end)
@@ -143,3 +157,18 @@ def working_hours_pattern_job(spark: SparkSession, tables_dir: str, start=AUDIT_
 def double_booked_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double-booked entries of the whole history."""
     return double_booked_entries(load_entries(spark, tables_dir))
+
+
+def untracked_time_by_day_job(spark: SparkSession, tables_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
+    """Untracked time of the audit range."""
+    return untracked_time_by_day(load_entries(spark, tables_dir), start, end)
+
+
+# Time within each member's day that entries cover or leave open (DuckDB).
+UNTRACKED_TIME_BY_DAY_SQL = with_entries(
+    "e AS (SELECT member, start_date, start_ts AS s, start_ts + to_seconds(duration_s) AS t FROM ranged "
+    "WHERE member IS NOT NULL AND start_ts IS NOT NULL AND duration_s > 0), "
+    "g AS (SELECT *, greatest(0, coalesce(date_diff('second', max(t) OVER (PARTITION BY member, start_date ORDER BY s "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s), 0)) AS gap FROM e) "
+    "SELECT member, start_date, min(s) AS first_start, max(t) AS last_end, date_diff('second', min(s), max(t)) - sum(gap) AS tracked_s, "
+    "sum(gap) AS untracked_s, max(gap) AS longest_gap_s FROM g GROUP BY member, start_date")
