@@ -24,19 +24,22 @@ from hourglass.sources.tables import read_table
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNWANTED = frozenset("aside button dialog footer form head header iframe nav noscript object script select style svg template textarea title".split())
-#: Words in a class, id or role that mark such elements, too.
+UNWANTED = frozenset("aside button dialog footer head iframe nav noscript object script select style svg template textarea title".split())
+#: Words in a class, id or role that mark such elements, too.  A form or an element marked so stays if it holds this
+#: share of the page's text, as a form around the whole page or a class like "has-sidebar" does; comments never stay.
+PARDONED_SHARE = 0.5
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?=$|[\s_-])", re.I)
+HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?=$|[\s_-])", re.I)
 UNWANTED_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|header|masthead|menu|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|consent|cookies?|footer|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
 #: What an element's start ends first, up to the nearest element of the second group.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 #: Elements that hold text of their own, however short.
 TEXTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 ul ol dl table figure".split())
-#: A sibling of the best element stays with this share of its points.  So does a text with few links; beside an
-#: <article> or <main>, which marks the whole text itself, only a paragraph or title of so many characters does.
-SIBLING_SHARE, SIBLING_CHARS, FEW_LINKS = 0.2, 80, 0.25
+#: A sibling of the best element stays with this share of its points, and any text around it with few links.
+SIBLING_SHARE, FEW_LINKS = 0.2, 0.25
 
 
 class PageTree(HTMLParser):
@@ -44,7 +47,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.unwanted = ["#page"], [0], [False]
+        self.tags, self.parents, self.unwanted, self.doubtful = ["#page"], [0], [False], [False]
         self.open, self.open_tags = [0], Counter()
         self.blocks: list[tuple[int, list[str], list[int]]] = []
         self.fresh, self.links = True, 0
@@ -62,11 +65,16 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag in UNWANTED or tag not in ("html", "body", "main", "article") and bool(UNWANTED_WORDS.search(marks)) \
-            or any(k == "hidden" for k, _ in attrs)
+        outermost = tag in ("html", "body", "main", "article")
+        in_article = self.open_tags["article"] or self.open_tags["main"]  # where a header has the title
+        named = not outermost and bool(UNWANTED_WORDS.search(marks)) or tag == "form" \
+            or not outermost and not in_article and (tag == "header" or bool(HEADER_WORDS.search(marks)))
+        doubtful = named and tag in BLOCKS and tag != "header"
+        named = named and not doubtful or tag in UNWANTED or not outermost and bool(COMMENT_WORDS.search(marks)) or any(k == "hidden" for k, _ in attrs)
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.unwanted.append(self.unwanted[self.open[-1]] or named)
+        self.doubtful.append(doubtful)
         self.open.append(len(self.tags) - 1)
         self.open_tags[tag] += 1
         self.links += tag == "a"
@@ -105,10 +113,24 @@ class PageTree(HTMLParser):
             in_links[0] += len(data.strip())
 
 
+def without_doubtful(page: PageTree, blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks outside of doubtful elements, unless such an element holds much of the page's text and every <article> and <main>."""
+    held, articles = [0] * len(page.tags), [int(tag in ("article", "main")) for tag in page.tags]
+    for at, text, _ in blocks:
+        held[at] += len(text)
+    for i in range(len(held) - 1, 0, -1):  # an element comes after its parent
+        held[page.parents[i]] += held[i]
+        articles[page.parents[i]] += articles[i]
+    gone = [False] * len(held)
+    for i in range(1, len(held)):
+        gone[i] = gone[page.parents[i]] or page.doubtful[i] and (held[i] < PARDONED_SHARE * held[0] or articles[i] < articles[0])
+    return [block for block in blocks if not gone[block[0]]]
+
+
 def main_text(html: str | None) -> str:
     """The article of the page: blocks in page order with an empty line between them; empty if there is none."""
     page = PageTree(html or "")
-    blocks = [(at, text, links[0]) for at, parts, links in page.blocks if (text := " ".join("".join(parts).split()))]
+    blocks = without_doubtful(page, [(at, text, links[0]) for at, parts, links in page.blocks if (text := " ".join("".join(parts).split()))])
     n = len(page.tags)
     points, chars, linked = [0.0] * n, [0] * n, [0] * n
     for at, text, links in blocks:
@@ -118,7 +140,7 @@ def main_text(html: str | None) -> str:
         points[page.parents[holder]] += gained / 2 if holder else 0
         chars[at] += len(text)
         linked[at] += links
-    for i in range(n - 1, 0, -1):  # an element comes after its parent
+    for i in range(n - 1, 0, -1):
         chars[page.parents[i]] += chars[i]
         linked[page.parents[i]] += linked[i]
     density = [linked[i] / chars[i] if chars[i] else 0.0 for i in range(n)]
@@ -129,18 +151,19 @@ def main_text(html: str | None) -> str:
         around = page.parents[around]
     best, marked = around or best, around > 0
 
+    # Titles and leads stand beside the best element or beside those around it; an <article> or <main> needs no wider search than <main>.
     outer, at = set(), best
-    while at:
+    while at and page.tags[at] != "main":
         at = page.parents[at]
         outer.add(at)
-    kept = [best == 0] + [False] * (n - 1)
+    if marked and not any(page.tags[i] == "main" for i in outer):
+        outer &= {page.parents[best]}
+    kept, near = [best == 0] + [False] * (n - 1), [False] * n
     for i in range(1, n):
         beside = best and page.parents[i] == page.parents[best] and chars[i]
-        if marked:
-            text = beside and page.tags[i] in ("p", "h1") and chars[i] >= SIBLING_CHARS
-        else:
-            text = page.parents[i] in outer and page.tags[i] in TEXTS and i not in outer
-        kept[i] = i == best or bool(beside and worth[i] >= SIBLING_SHARE * worth[best]) or bool(text and density[i] < FEW_LINKS) or kept[page.parents[i]]
+        near[i] = i not in outer and (page.parents[i] in outer or bool(near[page.parents[i]] and not marked))
+        text = near[i] and page.tags[i] in TEXTS and density[i] < FEW_LINKS
+        kept[i] = i == best or bool(beside and worth[i] >= SIBLING_SHARE * worth[best]) or text or kept[page.parents[i]]
     bare = lambda at, text, links: not marked and at in outer and links < FEW_LINKS * len(text)
     return "\n\n".join(text for at, text, links in blocks if kept[at] or bare(at, text, links))
 

@@ -162,3 +162,23 @@ def test_deeply_nested_page():
 
 def test_page_without_elements_around_its_text():
     assert main_text.main_text("<h1>Title</h1><p>One, two.</p>three") == "Title\n\nOne, two.\n\nthree"
+
+
+LONG = "A long sentence, with commas, goes on about one thing. " * 5
+PARAGRAPHS = f"<p>{LONG}</p>" * 3
+
+
+@pytest.mark.parametrize("html, first, last", [
+    (f'<nav>Menu</nav><div class="content has-sidebar"><h1>Title</h1>{PARAGRAPHS}</div><div class=sidebar>Side</div>', "Title", ""),
+    (f'<div class="no-banner">{PARAGRAPHS}</div>', "", ""),
+    (f'<form id=page><div class=menu>Home</div><div><h1>Title</h1>{PARAGRAPHS}</div><div class=footer>us</div></form>', "Title", ""),
+    (f"<header>Site</header><main><h1>Title</h1><p>Short lead.</p><article>{PARAGRAPHS}</article></main>", "Title\n\nShort lead.", ""),
+    (f"<article><header><h1>Title</h1></header>{PARAGRAPHS}</article>", "Title", ""),
+    (f"<div><h2>Title</h2><p>Lead.</p><article>{PARAGRAPHS}</article></div><footer><p>us</p></footer>", "Title\n\nLead.", ""),
+    (f"<div><div>{PARAGRAPHS}</div><div><p>Short end.</p></div></div><div class=comments>{PARAGRAPHS * 5}</div>", "", "Short end."),
+    (f'<div class=ad>{LONG}</div><article><p>Short.</p></article>', "Short.", None),
+])
+def test_articles_keep_their_whole_text(html, first, last):
+    """Pages made up for the test: marked wrappers, forms around the page, titles and leads beside the article."""
+    middle = [LONG.strip()] * 3 if last is not None else []
+    assert main_text.main_text(f"<body>{html}</body>") == "\n\n".join(filter(None, [first, *middle, last]))
