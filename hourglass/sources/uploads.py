@@ -9,6 +9,8 @@ from hourglass.sources.csv_text import ingest_texts
 from hourglass.sources.exports import ENTRY_FIELDS, TYPED_ENTRIES_SQL, type_entries, write_entry_table
 from hourglass.sources.tables import EXPORT_FILES, EXPORT_LINES, EXPORT_TEXTS, read_table
 
+#: What makes two records of an account alike.
+RECORD_FIELDS = ("member", "client", "project", "description", "billable", "tags", "start_date", "start_ts", "end_ts", "duration_s")
 COMBINED_FIELDS = ("client", "project", "description", "tags", "start_date", "duration_s")
 
 
@@ -43,6 +45,28 @@ def current_upload_entries(lines: DataFrame, files: DataFrame) -> DataFrame:
         *[c for c in ENTRY_FIELDS if c in ("client", "project", "description", "tags", "start_date", "duration_s")])
 
 
+def upload_changes(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Records whose number differs between each account's latest upload and the one before.
+
+    Only days that both uploads cover count, so a longer or shorter export
+    period alone changes nothing.  An edited record shows up twice, in its old
+    and in its new form.
+    """
+    latest = files.groupBy("account_id").agg(F.max("uploaded_at").alias("now"))
+    dated = files.join(latest, "account_id")
+    earlier = dated.where("uploaded_at < now").groupBy("account_id").agg(F.max("uploaded_at").alias("before"))
+    compared = dated.join(earlier, "account_id").where("uploaded_at in (now, before)").select(
+        "account_id", "export_id", "period_start", "period_end", (F.col("uploaded_at") == F.col("now")).alias("is_now"))
+    # At most one row per account and calendar day.
+    covered = compared.where("period_start <= period_end").select(
+        "account_id", "is_now", F.explode(F.sequence("period_start", "period_end")).alias("start_date"))
+    shared = covered.groupBy("account_id", "start_date").agg(F.count_distinct("is_now").alias("uploads")).where("uploads = 2").drop("uploads")
+    entries = type_entries(lines).select("export_id", *RECORD_FIELDS).join(compared.select("export_id", "account_id", "is_now"), "export_id")
+    counted = entries.join(shared, ["account_id", "start_date"]).groupBy("account_id", *RECORD_FIELDS).agg(
+        F.count_if(~F.col("is_now")).alias("copies_before"), F.count_if("is_now").alias("copies_now"))
+    return counted.where("copies_before <> copies_now")
+
+
 def write_combined_entries(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the combined entry table, partitioned by start month."""
     write_entry_table(combine_uploads_job(spark, tables_dir), path)
@@ -62,6 +86,20 @@ def current_upload_entries_job(spark: SparkSession, tables_dir: str) -> DataFram
     return current_upload_entries(read_table(spark, tables_dir, EXPORT_LINES), read_table(spark, tables_dir, EXPORT_FILES))
 
 
+def upload_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of every account's latest upload."""
+    return upload_changes(read_table(spark, tables_dir, EXPORT_LINES), read_table(spark, tables_dir, EXPORT_FILES))
+
+
+# Reference SQL (DuckDB): records whose number differs between the latest two uploads of an account.
+UPLOAD_CHANGES_SQL = (
+    f"WITH e AS ({TYPED_ENTRIES_SQL}), "
+    "u AS (SELECT *, dense_rank() OVER (PARTITION BY account_id ORDER BY uploaded_at DESC) AS nth FROM export_files), "
+    "r AS (SELECT u.account_id, u.nth, e.* FROM e JOIN u USING (export_id) WHERE u.nth <= 2 AND 2 = (SELECT count(DISTINCT v.nth) FROM u v "
+    "WHERE v.account_id = u.account_id AND v.nth <= 2 AND e.start_date BETWEEN v.period_start AND v.period_end)) "
+    f"SELECT account_id, {', '.join(RECORD_FIELDS)}, count(*) FILTER (nth = 2) AS copies_before, count(*) FILTER (nth = 1) AS copies_now "
+    "FROM r GROUP BY ALL HAVING copies_before <> copies_now")
+
 # Reference SQL (DuckDB): entries of every account's latest upload.
 CURRENT_UPLOAD_ENTRIES_SQL = (
     f"WITH e AS ({TYPED_ENTRIES_SQL}), "
