@@ -78,14 +78,26 @@ def shares_enough(left: np.ndarray, right: np.ndarray, min_percent: int = MIN_PE
     return 100 * both >= min_percent * (len(left) + len(right) - both) > 0
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            shingles = shingle_set(text)
-            values = signature(shingles) if len(shingles) else np.empty(0, dtype=">u4")
-            rows.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), values.tobytes(), values.astype(np.uint8).tobytes()))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signature", "low_bytes"])
+def sketched(docs: DataFrame) -> DataFrame:
+    """Every document's number of shingles, digest of its set, signature and rarest shingles, from one pass over the texts.
+
+    doc_id travels as text, since a null beside it would turn pandas' numbers into rounded ones.
+    """
+    frequent, counts = frequent_shingles(docs)
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                shingles = shingle_set(text)
+                values = signature(shingles) if len(shingles) else np.empty(0, dtype=">u4")
+                rows.append((doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), values.tobytes(), values.astype(np.uint8).tobytes(),
+                             rarest(shingles, frequent, counts).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "signature", "low_bytes", "rarest"])
+
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        sketch, "doc_id string, n_shingles long, set_key binary, signature binary, low_bytes binary, rarest array<long>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Iterator[tuple[np.ndarray, ...]]]]:
@@ -163,13 +175,13 @@ def best_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("p.id", "p.other").alias("a"), F.greatest("p.id", "p.other").alias("b")).distinct()
 
 
-def frequent_shingles(docs: DataFrame, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several documents of a sample have, in order, and how many."""
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"shingle": np.concatenate([shingle_set(t) for t in batch["text"]] or [[]]).astype(np.uint64).view(np.int64)})
 
-    sample = docs.where(hash_fraction(F.col("doc_id")) < SAMPLE_DOCS / max(n_docs, 1)).select("text")
+    sample = docs.where(hash_fraction(F.col("doc_id")) < SAMPLE_DOCS / max(docs.count(), 1)).select("text")
     found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 1").toPandas()
     order = np.argsort(found["shingle"].to_numpy().view(np.uint64))
     return found["shingle"].to_numpy().view(np.uint64)[order], found["count"].to_numpy()[order]
@@ -185,27 +197,28 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np
     return shingles[np.argsort(often, kind="stable")[:len(shingles) - shared + 1]]
 
 
-def crossing_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of ``sets`` in different classes that share one of their rarest shingles and could be similar by size."""
-    frequent, counts = frequent_shingles(docs, sets.count())
-
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingle_set(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(x) for x in found],
-                                "rarest": [rarest(x, frequent, counts).view(np.int64) for x in found]})
+def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``sets`` in different classes that can still be similar by their sizes and the rarest shingles they share.
 
-    held = materialized(docs.where("doc_id is not null").mapInPandas(first, "doc_id long, n long, rarest array<long>")
-                        .join(to_every_task(sets.select("doc_id", "component")), "doc_id"))
+    Of two documents, take the one whose rarest shingles end first in the common order.  All that the other shares with
+    them is among its own rarest, so the two have no more in common than these and the first one's remaining shingles.
+    """
+    held = sketches.select("doc_id", F.col("n_shingles").alias("n"), "rarest").join(to_every_task(sets.select("doc_id", "component")), "doc_id")
     places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
     mixed = materialized(places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle"))
     places = materialized(places.join(to_every_task(mixed), "shingle"))
     # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
     largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    others = places.join(largest, "shingle").where("component <> largest") \
+    places = places.join(largest, "shingle")
+    others = places.where("component <> largest") \
         .select("shingle", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("n").alias("other_n"))
+    once = (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
     alike = (F.col("component") != F.col("other_component")) & (100 * F.least("n", "other_n") >= MIN_PERCENT * F.greatest("n", "other_n"))
-    return places.join(others, "shingle").where(alike).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    shared = places.join(others, "shingle").where(once & alike) \
+        .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"),
+                 F.greatest("n", "other_n").alias("larger"), (F.col("n") + F.col("other_n")).alias("both")).agg(F.count("*").alias("shared"))
+    most_common = F.col("shared") + F.ceil(MIN_PERCENT * F.col("larger") / 100) - 1
+    return shared.where((100 + MIN_PERCENT) * most_common >= MIN_PERCENT * F.col("both")).select("a", "b").distinct()
 
 
 def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -246,8 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ship_with_tasks(__name__)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = materialized(docs.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_key binary, signature binary, low_bytes binary"))
+    sketches = materialized(sketched(docs))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = materialized(linkable.groupBy("set_key", "signature", "low_bytes").agg(F.min("doc_id").alias("doc_id")))
     alone = sets.select("*", *[F.col("doc_id").alias(c) for c in ("component", "hub")], F.lit(0).cast("long").alias("links"))
@@ -260,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = _stored_pairs(best_pairs(_with_classes(crowded, links)).join(tried, ["a", "b"], "left_anti"))
         added = _stored_pairs(confirmed_links(docs, pairs))
         links, tried = links.union(added), tried.union(pairs)
-    pairs = _stored_pairs(crossing_pairs(docs, _with_classes(sets, links)).join(tried, ["a", "b"], "left_anti"))
+    pairs = _stored_pairs(crossing_pairs(sketches, _with_classes(sets, links)).join(tried, ["a", "b"], "left_anti"))
     pairs = _stored_pairs(possible_pairs(pairs, sets))
     classes = connected_components(links.union(confirmed_links(docs, pairs))).withColumnRenamed("id", "first_id")
 
