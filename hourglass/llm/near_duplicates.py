@@ -197,6 +197,20 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np
     return shingles[np.argsort(often, kind="stable")[:len(shingles) - shared + 1]]
 
 
+def shared_passages(places: DataFrame) -> DataFrame:
+    """Shingles that documents of several classes have, one for all that stand in the same documents, and how many it stands for.
+
+    A passage that documents share has many shingles; one of them is enough to
+    pair the documents.  Sums over the documents tell whether they are the same.
+    """
+    low_half, hashed = F.lit((1 << 32) - 1), F.xxhash64("doc_id")
+    holders = [F.count("*"), F.min("component"), F.max("component"), F.sum(F.shiftright(hashed, 32)), F.sum(hashed.bitwiseAND(low_half)),
+               F.sum(F.col("doc_id").bitwiseAND(low_half))]
+    names = ["documents", "low", "high", "upper_sum", "lower_sum", "id_sum"]
+    found = places.groupBy("shingle").agg(*[h.alias(n) for h, n in zip(holders, names)]).where("low < high")
+    return found.groupBy(*names).agg(F.min("shingle").alias("shingle"), F.count("*").alias("shingles")).select("shingle", "shingles")
+
+
 def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs (a, b) of ``sets`` in different classes that can still be similar by their sizes and the rarest shingles they share.
 
@@ -205,8 +219,7 @@ def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """
     held = sketches.select("doc_id", F.col("n_shingles").alias("n"), "rarest").join(to_every_task(sets.select("doc_id", "component")), "doc_id")
     places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
-    mixed = materialized(places.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle"))
-    places = materialized(places.join(to_every_task(mixed), "shingle"))
+    places = materialized(places.join(to_every_task(materialized(shared_passages(places))), "shingle"))
     # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
     largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     places = places.join(largest, "shingle")
@@ -216,7 +229,7 @@ def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     alike = (F.col("component") != F.col("other_component")) & (100 * F.least("n", "other_n") >= MIN_PERCENT * F.greatest("n", "other_n"))
     shared = places.join(others, "shingle").where(once & alike) \
         .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"),
-                 F.greatest("n", "other_n").alias("larger"), (F.col("n") + F.col("other_n")).alias("both")).agg(F.count("*").alias("shared"))
+                 F.greatest("n", "other_n").alias("larger"), (F.col("n") + F.col("other_n")).alias("both")).agg(F.sum("shingles").alias("shared"))
     most_common = F.col("shared") + F.ceil(MIN_PERCENT * F.col("larger") / 100) - 1
     return shared.where((100 + MIN_PERCENT) * most_common >= MIN_PERCENT * F.col("both")).select("a", "b").distinct()
 
