@@ -219,7 +219,10 @@ def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """
     held = sketches.select("doc_id", F.col("n_shingles").alias("n"), "rarest").join(to_every_task(sets.select("doc_id", "component")), "doc_id")
     places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
-    places = materialized(places.join(to_every_task(materialized(shared_passages(places))), "shingle"))
+    # Most shingles stand in one document; a bare count finds the others with the least to shuffle.
+    repeated = materialized(places.groupBy("shingle").count().where("count > 1").select("shingle"))
+    passages = materialized(shared_passages(places.join(to_every_task(repeated), "shingle")))
+    places = materialized(places.join(to_every_task(passages), "shingle"))
     # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
     largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     places = places.join(largest, "shingle")
