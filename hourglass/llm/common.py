@@ -46,7 +46,7 @@ def hash_fraction(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
-def to_every_task(small: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
+def to_every_task(small: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``small`` as a broadcast side if it has at most ``most_rows`` short rows; beyond that Spark shuffles both sides."""
     return F.broadcast(small) if small.count() <= most_rows else small
 

@@ -42,6 +42,8 @@ POSSIBLE_AGREEMENT = 0.4
 REMEMBERED_SETS = 2_000
 #: About so many documents tell which shingles are frequent; this changes the cost of the exact join, not its result.
 SAMPLE_DOCS = 10_000
+#: So many of the most frequent shingles are known to every task; the others count as equally rare.
+MOST_FREQUENT = 300_000
 #: The forest's rounds go on while one adds more than this share of all links; the exact join settles the rest.
 MIN_GROWTH = 0.01
 
@@ -176,13 +178,14 @@ def best_pairs(members: DataFrame) -> DataFrame:
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several documents of a sample have, in order, and how many."""
+    """The shingles that most documents of a sample have, in order, and how many have them."""
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"shingle": np.concatenate([shingle_set(t) for t in batch["text"]] or [[]]).astype(np.uint64).view(np.int64)})
 
     sample = docs.where(hash_fraction(F.col("doc_id")) < SAMPLE_DOCS / max(docs.count(), 1)).select("text")
-    found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 1").toPandas()
+    found = sample.mapInPandas(shingles, "shingle long").groupBy("shingle").count().where("count > 1") \
+        .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).toPandas()
     order = np.argsort(found["shingle"].to_numpy().view(np.uint64))
     return found["shingle"].to_numpy().view(np.uint64)[order], found["count"].to_numpy()[order]
 
@@ -197,6 +200,20 @@ def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np
     return shingles[np.argsort(often, kind="stable")[:len(shingles) - shared + 1]]
 
 
+def rare_places(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rarest shingles of every document of ``sets``: doc_id, component, n (size of its set) and shingle.
+
+    Most documents are a class of their own, so only the others' classes are
+    joined to the sketches, along with the copies that ``sets`` leaves out.
+    """
+    linkable = sketches.where("n_shingles > 0 and doc_id is not null")
+    copies = linkable.select("doc_id", F.lit(None).cast("long").alias("joined")).join(sets, "doc_id", "left_anti")
+    moved = sets.where("component <> doc_id").select("doc_id", F.col("component").alias("joined")).union(copies).distinct()
+    moved = materialized(moved.withColumn("moved", F.lit(True)))
+    held = linkable.join(to_every_task(moved), "doc_id", "left").where("moved is null or joined is not null")
+    return held.select("doc_id", F.coalesce("joined", "doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("rarest").alias("shingle"))
+
+
 def shared_passages(places: DataFrame) -> DataFrame:
     """Shingles that documents of several classes have, one for all that stand in the same documents, and how many it stands for.
 
@@ -207,7 +224,9 @@ def shared_passages(places: DataFrame) -> DataFrame:
     holders = [F.count("*"), F.min("component"), F.max("component"), F.sum(F.shiftright(hashed, 32)), F.sum(hashed.bitwiseAND(low_half)),
                F.sum(F.col("doc_id").bitwiseAND(low_half))]
     names = ["documents", "low", "high", "upper_sum", "lower_sum", "id_sum"]
-    found = places.groupBy("shingle").agg(*[h.alias(n) for h, n in zip(holders, names)]).where("low < high")
+    # Most shingles stand in one document, so summing before the shuffle would only make its rows wider.
+    by_shingle = places.select("shingle", "doc_id", "component").repartition("shingle")
+    found = by_shingle.groupBy("shingle").agg(*[h.alias(n) for h, n in zip(holders, names)]).where("low < high")
     return found.groupBy(*names).agg(F.min("shingle").alias("shingle"), F.count("*").alias("shingles")).select("shingle", "shingles")
 
 
@@ -217,11 +236,8 @@ def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     Of two documents, take the one whose rarest shingles end first in the common order.  All that the other shares with
     them is among its own rarest, so the two have no more in common than these and the first one's remaining shingles.
     """
-    held = sketches.select("doc_id", F.col("n_shingles").alias("n"), "rarest").join(to_every_task(sets.select("doc_id", "component")), "doc_id")
-    places = held.select("doc_id", "component", "n", F.explode("rarest").alias("shingle"))
-    # Most shingles stand in one document; a bare count finds the others with the least to shuffle.
-    repeated = materialized(places.groupBy("shingle").count().where("count > 1").select("shingle"))
-    passages = materialized(shared_passages(places.join(to_every_task(repeated), "shingle")))
+    places = rare_places(sketches, sets)
+    passages = materialized(shared_passages(places))
     places = materialized(places.join(to_every_task(passages), "shingle"))
     # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
     largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))

@@ -90,6 +90,17 @@ def test_near_duplicates_beyond_the_neighbours(spark, monkeypatch):
     assert found == {**dict.fromkeys(range(300), 0), 1000: 1000}
 
 
+def test_near_duplicates_send_only_shared_passages_and_classes_to_every_task(spark, monkeypatch):
+    sent, send = [], near_duplicates.to_every_task
+    monkeypatch.setattr(near_duplicates, "to_every_task", lambda small: sent.append(small.count()) or send(small))
+    monkeypatch.setattr(near_duplicates, "MOST_FREQUENT", 50)
+    texts = {i: prose(i, 100) for i in range(150)} | {1000 + i: prose(i, 100) + " end" for i in range(20)}
+    docs = table(spark, texts.items())
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: i % 1000 for i in texts}
+    assert max(sent) < 100 and len(near_duplicates.frequent_shingles(docs)[0]) == 50
+
+
 def test_components_of_a_long_chain(spark):
     ids = list(range(60))
     random.Random(1).shuffle(ids)
