@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.common import materialized, to_every_task
 from hourglass.llm.decontamination import contamination
 from hourglass.llm.language import UNKNOWN, fit_languages, identify_languages
 from hourglass.llm.mixing import mix_sources
@@ -40,8 +42,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     keyed = _keyed(docs)
     classes = near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias(KEY), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)  # the smallest doc_id stays
-    kept = keyed.select("doc_id", KEY).join(classes, KEY).groupBy("component_id").agg(F.min(order)[KEY].alias(KEY))
-    return keyed.join(kept, KEY, "left_semi").select(*docs.columns)
+    rows = materialized(keyed.select("doc_id", KEY).join(classes, KEY))
+    kept = rows.groupBy("component_id").agg(F.min(order)[KEY].alias(KEY))
+    dropped = materialized(rows.join(kept, KEY, "left_anti").select(KEY))  # fewer than the kept ones, so that the texts needn't be shuffled
+    return keyed.join(to_every_task(dropped), KEY, "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -72,8 +76,21 @@ STAGES = [
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique key for every row, since a doc_id may be null or repeated; stored, so that every read sees the same keys."""
+    """``docs`` with a unique key for every row, since a doc_id may be null or repeated.
+
+    Rows of stored files are known by their file and place in it.  Where that
+    doesn't tell all rows apart, they are stored along with their keys, so that
+    every read sees the same ones.
+    """
     spark = docs.sparkSession
+    try:
+        file = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 31))
+        placed = docs.withColumn(KEY, F.shiftleft(file, 32) + F.col("_metadata.row_index"))
+        rows, keys = placed.agg(F.count("*"), F.count_distinct(KEY)).first()
+        if rows == keys:
+            return placed
+    except AnalysisException:  # not read from files
+        pass
     docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path := f"{shared_folder(spark)}/keyed-{uuid.uuid4()}")
     return spark.read.parquet(path)
 

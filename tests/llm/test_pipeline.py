@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_table_operators import prose
 from tests.llm.test_text_operators import ENGLISH, GERMAN, shuffled
@@ -30,6 +32,17 @@ def test_rows_are_dropped_one_by_one_whatever_their_doc_id(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in found} == {(None, prose(2, 50)), (5, prose(3, 50)), (5, prose(4, 50)), (8, prose(5, 50))} and len(found) == 4
 
 
+def test_stored_documents_are_not_copied_to_tell_rows_apart(spark, tmp_path):
+    rows = [(None, prose(2, 50)), (None, prose(2, 50)), (5, prose(3, 50)), (5, prose(4, 50))]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    keyed = corpus_pipeline._keyed(docs)
+    assert keyed.inputFiles() == docs.inputFiles() and keyed.select(corpus_pipeline.KEY).distinct().count() == 4
+    twice = docs.withColumn("n", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert corpus_pipeline._keyed(twice).select(corpus_pipeline.KEY).distinct().count() == 8
+    assert len(corpus_pipeline.one_of_near_duplicates(spark, docs, str(tmp_path)).collect()) == 3
+
+
 def test_stages_on_empty_documents(spark, tmp_path):
     spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
