@@ -10,7 +10,8 @@ with many tasks ("run", "check") weigh little.
 
 No pair of descriptions is ever compared.  Every wording is filed under what is
 left of it when light words are dropped, and joins the most used wording that
-is filed under the same words.
+is filed under the same words.  Descriptions may be long, so where a row is made for
+each word or each way to drop words, a number or a digest stands for the text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from hourglass.operators.filters import DateLike, filter_date_range
 from hourglass.operators.lumping import effort_shares
 from hourglass.operators.materialize import reuse_once
+from hourglass.operators.scans import PLACE, in_order
 from hourglass.plans.params import AUDIT_END, AUDIT_START
 from hourglass.sources.exports import load_entries
 
@@ -48,23 +50,25 @@ def spelling_fixes(words: DataFrame) -> DataFrame:
     an extra, a wrong or two swapped letters.  Each such remainder is answered
     by its most used word.
     """
-    shorter = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.concat(F.substring("word", F.lit(1), i - 1), F.substring("word", i + 1, F.length("word"))))
-    left = words.where(F.length("word") >= TYPO_LENGTH).select("word", "n", F.explode(F.array_distinct(F.array_append(shorter, F.col("word")))).alias("left"))
-    usual = left.groupBy("left").agg(F.max(F.struct("n", "word")).alias("usual"))
-    return left.join(usual, "left").where(F.col("usual.n") >= TYPO_RATIO * F.col("n")) \
-        .groupBy("word").agg(F.max("usual")["word"].alias("right"))
+    numbered = in_order(words.where(F.length("word") >= TYPO_LENGTH), [], ["word"]).withColumnRenamed(PLACE, "id")
+    shorter = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.xxhash64(F.concat(F.substring("word", F.lit(1), i - 1), F.substring("word", i + 1, F.length("word")))))
+    left = numbered.select("id", "n", F.explode(F.array_distinct(F.array_append(shorter, F.xxhash64("word")))).alias("left"))
+    usual = left.groupBy("left").agg(F.max(F.struct("n", "id")).alias("usual"))
+    fixes = left.join(usual, "left").where(F.col("usual.n") >= TYPO_RATIO * F.col("n")).groupBy("id").agg(F.max("usual")["id"].alias("right_id"))
+    right = numbered.select(F.col("id").alias("right_id"), F.col("word").alias("right"))
+    return numbered.join(fixes, "id").join(right, "right_id").select("word", "right")
 
 
 def cores(weighted: Column) -> Column:
-    """What is left of a wording, as text, for every way to drop up to two light words; ``weighted`` is an ascending array of (weight, word)."""
+    """Digests of what is left of a wording for every way to drop up to two light words; ``weighted`` is an ascending array of (weight, word)."""
     total = F.aggregate(weighted, F.lit(0.0), lambda sum_, w: sum_ + w["weight"])
     last = F.least(F.size(weighted), F.lit(LIGHT_WORDS))
     # Positions from 0; position -1 drops nothing.
     drops = F.flatten(F.transform(F.sequence(F.lit(-1), last - 1), lambda i: F.transform(F.sequence(i, last - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
     weight = lambda i: F.when(i < 0, 0.0).otherwise(F.get(weighted, i)["weight"])
     light = F.filter(drops, lambda d: F.when(d["i"] == d["j"], weight(d["i"])).otherwise(weight(d["i"]) + weight(d["j"])) <= DROPPED_SHARE * total)
-    return F.transform(light, lambda d: F.array_join(F.array_sort(F.transform(
-        F.filter(weighted, lambda w, i: (i != d["i"]) & (i != d["j"])), lambda w: w["word"])), " "))
+    return F.transform(light, lambda d: F.xxhash64(F.array_join(F.array_sort(F.transform(
+        F.filter(weighted, lambda w, i: (i != d["i"]) & (i != d["j"])), lambda w: w["word"])), " ")))
 
 
 def similar_tasks(entries: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def similar_tasks(entries: DataFrame) -> DataFrame:
     """
     tasks = entries.where(F.col("description").isNotNull()).groupBy("description").agg(
         F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("duration_s"), F.lit(0)).alias("seconds"))
-    tasks = reuse_once(tasks.withColumn("words", task_words(F.col("description"))).withColumn("letters", F.array_join("words", "")))
+    tasks = reuse_once(tasks.withColumn("words", task_words(F.col("description"))).withColumn("letters", F.xxhash64(F.array_join("words", ""))))
 
     # A displaced space changes the words but not the letters: the most used spelling of the letters tells the words.
     spelled = tasks.groupBy("letters").agg(F.max_by("words", F.struct("entries", "description")).alias("words"), F.sum("entries").alias("entries"))
@@ -83,7 +87,9 @@ def similar_tasks(entries: DataFrame) -> DataFrame:
     wordings = reuse_once(each.join(fixes, "word", "left").groupBy("letters", "entries").agg(
         F.array_sort(F.collect_set(F.coalesce("right", "word"))).alias("words")))
 
-    used = wordings.groupBy("words").agg(F.sum("entries").alias("entries")).withColumn("wording", F.array_join("words", " "))
+    # Wordings are numbered in the order of their texts, which decides between equally used ones.
+    used = wordings.groupBy("words").agg(F.sum("entries").alias("entries")).withColumn("text", F.array_join("words", " "))
+    used = in_order(used, [], ["text"]).select(F.col(PLACE).alias("wording"), "words", "entries")
     word = used.select("wording", "entries", F.explode("words").alias("word"))
     weight = F.log(1 + used.select(F.count(F.lit(1))).scalar() / F.col("holding"))
     weights = word.groupBy("word").agg(F.count(F.lit(1)).alias("holding")).select("word", weight.alias("weight"))
@@ -93,7 +99,7 @@ def similar_tasks(entries: DataFrame) -> DataFrame:
     joins = reuse_once(filed.join(most_used, "core").groupBy("wording").agg(F.max("top")["wording"].alias("joined")))
 
     groups = follow(joins)
-    named = tasks.join(wordings.select("letters", F.array_join("words", " ").alias("wording")), "letters").join(groups, "wording")
+    named = tasks.join(wordings.join(used.select("words", "wording"), "words").select("letters", "wording"), "letters").join(groups, "wording")
     names = named.groupBy("joined").agg(F.max_by("description", F.struct("entries", "description")).alias("task"))
     return named.join(names, "joined").select("description", "task", "entries", "seconds")
 

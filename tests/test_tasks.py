@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.plans import tasks
 
@@ -52,3 +53,9 @@ def test_long_texts_and_no_entries(spark, entries):
     rows = spark.createDataFrame([(long_text, 1), (long_text + " v7", 1), ("x", None)], "description string, duration_s long")
     assert len({r.task for r in tasks.similar_tasks(rows).collect()}) == 2
     assert tasks.similar_tasks(entries.limit(0)).count() == 0
+
+
+def test_long_texts_are_filed_by_digests(spark):
+    weighted = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.struct((i / 500).alias("weight"), F.concat(F.lit("word"), i.cast("string")).alias("word")))
+    filed = spark.range(1).select(F.explode(tasks.cores(weighted)).alias("core"))
+    assert filed.select(F.count_distinct("core"), F.max(F.length(F.col("core").cast("string"))) <= 20).first() == (22, True)
