@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.cells import clean_cell, clock_seconds, timestamp_from_parts
@@ -42,15 +42,16 @@ def merge_overlapping_exports(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Of equal records, those in the file that holds most of them stay (the
     lowest export_id on a tie), so true repeats inside a file are kept.
-    Records are compared by a digest of their raw cells, which alone is shuffled.
+    Records are compared by a digest of their raw cells.  They are typed first and then
+    moved once, to the equal records of their account.
     """
-    cells = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_CELLS])), 256)
+    cells = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_CELLS])), 256))
     owned = lines.withColumn("cells", cells).join(files.select("export_id", "account_id"), "export_id")
-    held = owned.groupBy("account_id", "cells", "export_id").count()
-    best = held.groupBy("account_id", "cells").agg(F.max(F.struct("count", (-F.col("export_id")).alias("first")))["first"].alias("first"))
-    best = best.select(F.col("account_id").alias("a"), F.col("cells").alias("c"), (-F.col("first")).alias("f"))
-    same = F.col("account_id").eqNullSafe(F.col("a")) & (F.col("cells") == F.col("c")) & (F.col("export_id") == F.col("f"))
-    typed = type_entries(owned.join(best, same, "left_semi"), ("export_id", "line_no", "account_id"))
+    equal = Window.partitionBy("account_id", "cells")
+    in_file = F.count(F.lit(1)).over(equal.orderBy("export_id").rangeBetween(Window.currentRow, Window.currentRow))
+    held = type_entries(owned, ("export_id", "line_no", "account_id", "cells")).withColumn("held", in_file)
+    most = F.max(F.struct("held", (-F.col("export_id")).alias("first"))).over(equal)["first"]
+    typed = held.withColumn("first", most).where(F.col("export_id") == -F.col("first"))
     return typed.select("export_id", "line_no", "account_id", "member", "client", "project", "description", "billable", "tags",
                         "start_date", "start_ts", "duration_s")
 

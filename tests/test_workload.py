@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.plans import workload
 from hourglass.sources import merging
-from hourglass.sources.exports import type_entries
+from hourglass.sources.exports import RAW_CELLS, type_entries
 
 RANGE = ("2024-07-01", "2025-07-01")
 CELLS = ["export_id", "line_no", "member", "client", "project", "billable", "start_date", "start_time", "end_date", "end_time", "duration"]
@@ -88,3 +89,11 @@ def test_overlapping_exports_count_once(spark):
     files = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "export_id long, account_id long")
     found = merging.merge_overlapping_exports(lines, files)
     assert {(r.export_id, r.line_no) for r in found.collect()} == {(2, 1), (2, 2), (1, 2), (3, 1)}
+
+
+def test_merging_moves_records_once(spark):
+    lines = spark.createDataFrame([(1, 1, "Ann")], "export_id long, line_no long, member string")
+    lines = lines.select("*", *[F.lit(None).cast("string").alias(c) for c in RAW_CELLS if c != "member"])
+    files = spark.createDataFrame([(1, 7)], "export_id long, account_id long")
+    plan = merging.merge_overlapping_exports(lines, files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(account_id") == 1
