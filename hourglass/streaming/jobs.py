@@ -106,7 +106,8 @@ def start_timeline(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").partitionBy("month").parquet(f"{entries_dir}/{BATCH}={batch_id}")
+        # Rows of a month are brought together, so that not every task writes a file for every month.
+        batch.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{entries_dir}/{BATCH}={batch_id}")
         stored = batch.sparkSession.read.schema(f"{_ddl(batch)}, {BATCH} long").parquet(entries_dir)
         touched = stored.where(F.col(BATCH) == batch_id).select(*GROUP, "month").distinct()
         # At most one value per calendar month; as plain values they keep the other months' files closed.

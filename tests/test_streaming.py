@@ -15,6 +15,7 @@ from hourglass.functions.cells import parse_date_mdy
 from hourglass.plans import monthly, timeline
 from hourglass.sources.exports import load_entries
 from hourglass.streaming import jobs
+from hourglass.streaming.sources import EXPORT_LINES_SCHEMA
 
 
 def _same(a, b):
@@ -77,3 +78,12 @@ def test_stream_timeline_equals_batch(spark, sf0001, arrivals):
     state, ckpt = os.path.join(root, "timeline"), os.path.join(root, "ckpt")
     _run_rounds(arrivals, lambda src: jobs.start_timeline(spark, src, state, ckpt))
     _same(jobs.read_timeline(spark, state), timeline.project_timeline_job(spark, sf0001))
+
+
+def test_timeline_keeps_one_file_for_a_month(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    cells = {c.name: F.lit(None).cast("string").alias(c.name) for c in EXPORT_LINES_SCHEMA[2:]}
+    cells |= {"start_date": F.lit("7/1/2024").alias("start_date"), "tags": F.lit("Analysis").alias("tags")}
+    spark.range(8, numPartitions=8).select(F.col("id").alias("export_id"), F.lit(1).cast("long").alias("line_no"), *cells.values()).write.parquet(landing)
+    jobs.start_timeline(spark, landing, state, str(tmp_path / "ckpt"), "2024-01-01", "2024-12-31").awaitTermination()
+    assert len(glob.glob(f"{state}/entries/*/month=2024-07-01/*.parquet")) == 1
