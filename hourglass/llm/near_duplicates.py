@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.common import hash_fraction, materialized, packed, ship_with_tasks, to_every_task
@@ -191,17 +191,21 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rarest(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many of the rarest shingles that any set similar enough has one of them among its own rarest."""
+    """So many of the rarest shingles that any set similar enough has one of them among its own rarest.
+
+    They come as ascending numbers, whose order is the same for all documents: the upper bits tell how frequent a shingle is.
+    """
     often = np.zeros(len(shingles), dtype=np.int64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         often = np.where(frequent[at] == shingles, counts[at], 0)
+    magnitude = np.frexp(often)[1].astype(np.uint64)  # at most 5 bits, since a sample has few documents
     shared = -(-MIN_PERCENT * len(shingles) // 100)
-    return shingles[np.argsort(often, kind="stable")[:len(shingles) - shared + 1]]
+    return np.sort((magnitude << np.uint64(58)) | (shingles >> np.uint64(6)))[:len(shingles) - shared + 1]
 
 
 def rare_places(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rarest shingles of every document of ``sets``: doc_id, component, n (size of its set) and shingle.
+    """The rarest shingles of every document of ``sets``: doc_id, component, n (size of its set), shingle and its place among them.
 
     Most documents are a class of their own, so only the others' classes are
     joined to the sketches, along with the copies that ``sets`` leaves out.
@@ -211,11 +215,11 @@ def rare_places(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     moved = sets.where("component <> doc_id").select("doc_id", F.col("component").alias("joined")).union(copies).distinct()
     moved = materialized(moved.withColumn("moved", F.lit(True)))
     held = linkable.join(to_every_task(moved), "doc_id", "left").where("moved is null or joined is not null")
-    return held.select("doc_id", F.coalesce("joined", "doc_id").alias("component"), F.col("n_shingles").alias("n"), F.explode("rarest").alias("shingle"))
+    return held.select("doc_id", F.coalesce("joined", "doc_id").alias("component"), F.col("n_shingles").alias("n"), F.posexplode("rarest").alias("place", "shingle"))
 
 
 def shared_passages(places: DataFrame) -> DataFrame:
-    """Shingles that documents of several classes have, one for all that stand in the same documents, and how many it stands for.
+    """Shingles that documents of several classes have, the rarest of all that stand in the same documents.
 
     A passage that documents share has many shingles; one of them is enough to
     pair the documents.  Sums over the documents tell whether they are the same.
@@ -227,30 +231,36 @@ def shared_passages(places: DataFrame) -> DataFrame:
     # Most shingles stand in one document, so summing before the shuffle would only make its rows wider.
     by_shingle = places.select("shingle", "doc_id", "component").repartition("shingle")
     found = by_shingle.groupBy("shingle").agg(*[h.alias(n) for h, n in zip(holders, names)]).where("low < high")
-    return found.groupBy(*names).agg(F.min("shingle").alias("shingle"), F.count("*").alias("shingles")).select("shingle", "shingles")
+    return found.groupBy(*names).agg(F.min("shingle").alias("shingle")).select("shingle")
+
+
+def _early_enough(place: Column, n: Column, other_n: Column) -> Column:
+    """Whether a document of ``n`` shingles can be similar to one of ``other_n`` if ``place`` of its shingles come before the first common one."""
+    return (100 + MIN_PERCENT) * (n - place) >= MIN_PERCENT * (n + other_n)
 
 
 def crossing_pairs(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs (a, b) of ``sets`` in different classes that can still be similar by their sizes and the rarest shingles they share.
 
-    Of two documents, take the one whose rarest shingles end first in the common order.  All that the other shares with
-    them is among its own rarest, so the two have no more in common than these and the first one's remaining shingles.
+    What stands before the first common shingle, in the order of all shingles, is in one document only.  A heavily edited
+    copy has many such shingles of its own, so it is left out before it meets the other copies of its group.
     """
     places = rare_places(sketches, sets)
     passages = materialized(shared_passages(places))
     places = materialized(places.join(to_every_task(passages), "shingle"))
+    smallest = places.groupBy("shingle").agg(F.min("n").alias("smallest"))
+    least = F.greatest("smallest", F.ceil(MIN_PERCENT * F.col("n") / 100))
+    places = materialized(places.join(smallest, "shingle").where(_early_enough(F.col("place"), F.col("n"), least)).drop("smallest"))
     # One side leaves out each shingle's largest class, so that its documents aren't paired among themselves.
     largest = places.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     places = places.join(largest, "shingle")
     others = places.where("component <> largest") \
-        .select("shingle", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("n").alias("other_n"))
-    once = (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
+        .select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "n", "place")])
+    once = (F.col("component") == F.col("largest")) | (F.col("doc_id") < F.col("other_doc_id"))
     alike = (F.col("component") != F.col("other_component")) & (100 * F.least("n", "other_n") >= MIN_PERCENT * F.greatest("n", "other_n"))
-    shared = places.join(others, "shingle").where(once & alike) \
-        .groupBy(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"),
-                 F.greatest("n", "other_n").alias("larger"), (F.col("n") + F.col("other_n")).alias("both")).agg(F.sum("shingles").alias("shared"))
-    most_common = F.col("shared") + F.ceil(MIN_PERCENT * F.col("larger") / 100) - 1
-    return shared.where((100 + MIN_PERCENT) * most_common >= MIN_PERCENT * F.col("both")).select("a", "b").distinct()
+    early = _early_enough(F.col("place"), F.col("n"), F.col("other_n")) & _early_enough(F.col("other_place"), F.col("other_n"), F.col("n"))
+    return places.join(others, "shingle").where(once & alike & early) \
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

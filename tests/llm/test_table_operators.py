@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourglass.llm import components, decontamination, exact_duplicates, mixing, near_duplicates, sharding
 
@@ -90,6 +91,20 @@ def test_near_duplicates_beyond_the_neighbours(spark, monkeypatch):
     assert found == {**dict.fromkeys(range(300), 0), 1000: 1000}
 
 
+def test_heavily_edited_copies_are_left_out_before_they_are_paired(spark, monkeypatch):
+    base, texts = prose(1, 200).split(), {}
+    for copy in range(60):  # too different from each other, with over a seventh of the shingles their own
+        words = list(base)
+        for at in range(10 + copy % 15, 185, 25):
+            words[at] = f"new{copy}-{at}"
+        texts[copy] = " ".join(words)
+    sketches = near_duplicates.materialized(near_duplicates.sketched(table(spark, texts.items())))
+    stored, store = [], near_duplicates.materialized
+    monkeypatch.setattr(near_duplicates, "materialized", lambda rows: stored.append(store(rows)) or stored[-1])
+    assert near_duplicates.crossing_pairs(sketches, sketches.withColumn("component", F.col("doc_id"))).count() == 0
+    assert stored[-1].count() == 0
+
+
 def test_near_duplicates_send_only_shared_passages_and_classes_to_every_task(spark, monkeypatch):
     sent, send = [], near_duplicates.to_every_task
     monkeypatch.setattr(near_duplicates, "to_every_task", lambda small: sent.append(small.count()) or send(small))
