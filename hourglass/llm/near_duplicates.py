@@ -316,7 +316,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links, tried = links.union(added), tried.union(pairs)
     pairs = _stored_pairs(crossing_pairs(sketches, _with_classes(sets, links)).join(tried, ["a", "b"], "left_anti"))
     pairs = _stored_pairs(possible_pairs(pairs, sets))
-    classes = connected_components(links.union(confirmed_links(docs, pairs))).withColumnRenamed("id", "first_id")
+    classes = connected_components(links.union(_stored_pairs(confirmed_links(docs, pairs)))).withColumnRenamed("id", "first_id")
 
     first = sets.select("set_key", F.col("doc_id").alias("first_id"))
     return sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")) \

@@ -123,6 +123,19 @@ def test_components_of_a_long_chain(spark):
     assert {r.id: r.component for r in components.connected_components(links).collect()} == {**dict.fromkeys(range(60), 0), 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("links_per_task, most_steps", [(1000, 1), (40, 30)])  # in one task, and in tasks that each see a part of the links
+def test_components_take_few_steps_where_one_task_can_hold_the_links(spark, monkeypatch, links_per_task, most_steps):
+    steps, store = [], components.materialized
+    monkeypatch.setattr(components, "materialized", lambda rows: steps.append(1) or store(rows))
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task, raising=False)
+    ids = list(range(200))
+    random.Random(4).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), *((1000 + i, 1000) for i in range(50))], "a long, b long")
+    found = components.connected_components(links).collect()
+    assert sorted((r.id, r.component) for r in found) == [*((i, 0) for i in range(200)), *((1000 + i, 1000) for i in range(50))]
+    assert len(steps) <= most_steps
+
+
 @pytest.mark.parametrize("per_pass", [1000, 7])
 def test_benchmark_passages_equal_brute_force(spark, per_pass):
     items = [(1, prose(1, 25)), (10, prose(2, 10)), (2, "Tiny, item"), (3, None), (4, "..."), (5, prose(1, 25)), (None, prose(3, 12))]
